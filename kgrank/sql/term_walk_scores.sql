@@ -1,0 +1,23 @@
+-- Term scores of the damped walk (d = 0.85, tolerance 0.001, at most 1000
+-- steps) over every row of `triples`, with the stopping rule carried by the
+-- recursion.  Returns (term, score).
+WITH RECURSIVE
+inc AS MATERIALIZED (SELECT s, p, o, unnest([s, p, o]) AS term FROM triples),
+e AS MATERIALIZED (
+  SELECT s, p, o, term,
+         count(*) / sum(count(*)) OVER (PARTITION BY s, p, o) AS w,
+         count(*) / sum(count(*)) OVER (PARTITION BY term) AS f
+  FROM inc GROUP BY s, p, o, term),
+pm AS MATERIALIZED (
+  SELECT a.term AS i, b.term AS j, sum(a.f * b.w) AS v
+  FROM e a JOIN e b USING (s, p, o) GROUP BY 1, 2),
+c AS (SELECT count(DISTINCT term)::DOUBLE AS n, count(DISTINCT (s, p, o))::DOUBLE AS t FROM e),
+it(k, term, score, dist) AS (
+  SELECT DISTINCT 0, term, t / (n * (t + n)), 1::DOUBLE FROM e, c
+  UNION ALL
+  SELECT k + 1, j, nxt, sqrt(sum((nxt - prev) * (nxt - prev)) OVER ())
+  FROM (SELECT k, j, 0.85 * sum(v * score) + 0.15 / any_value(n) AS nxt,
+               max(score) FILTER (WHERE i = j) AS prev
+        FROM it JOIN pm ON i = term, c
+        WHERE dist > 0.001 AND k < 1000 GROUP BY k, j))
+SELECT term, score FROM it WHERE k = (SELECT max(k) FROM it)
