@@ -7,21 +7,24 @@ With ``P = F . W`` (term -> triple -> term), ``N`` terms and ``T`` triples:
 * stop:   the first ``k >= 1`` with ``||s_k - s_(k-1)||_2 <= epsilon``, or ``max_iter``
 * scores: ``S_N = s_k`` and ``S_T = F^T . S_N``, neither rescaled
 
-Execution plan of one step.  ``P`` is materialised once and split by row: the
-rows of hub terms (a bounded set) meet a broadcast copy of their scores, and
-the other rows are stored hash-partitioned by ``i`` so the step's join only
-moves the score vector.  Products are summed by ``j`` with a partial aggregate.
-Because every term has ``P[e, e] > 0``, the previous score of ``j`` arrives in
-the same aggregate as ``max(when(i == j, s_i))``, so the step's distance is an
-observed metric of the write itself: one job per step, no second join.
-
-Each step's vector is written to a step folder, which cuts the lineage, resets
-size estimates, and lets a stopped run resume from its last stored step.
+Execution plan of one step.  ``P`` is built once, split by row: the rows of
+hub terms (a bounded set) are stored plainly and meet a broadcast copy of their
+scores; the other rows are stored bucketed and sorted by ``i``.  Each step's
+vector is written bucketed the same way, so the step joins matching buckets
+with no exchange on either side, and the only shuffle is the partial sums by
+``j``.  Because every term has ``P[e, e] > 0``, the previous score of ``j``
+arrives in the same aggregate as ``max(when(i == j, s_i))``, so the step's
+distance is an observed metric of the write itself: one job per step, no
+second join.
+
+Each step's vector is stored with its step number, which cuts the lineage,
+resets size estimates, and lets a stopped run resume from its last stored step.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from kgrank.operators.graph import WalkGraph
 from kgrank.operators.skew import hot_threshold, lookup_join
 from kgrank.operators.sparse import matrix_multiply
-from kgrank.session import (checkpoint_root, delete_path, list_dirs, path_exists,
+from kgrank.session import (delete_path, list_dirs, path_exists,
                             scratch_path, shuffle_partitions)
 
 DAMPING = 0.85
@@ -71,17 +74,55 @@ class RankResult:
 
 
 class _SplitMatrix:
-    """``P`` split into hub rows and the rest, materialised once for the loop."""
+    """``P`` split by row into hub rows and the rest, stored once for the loop.
+
+    The non-hub rows are a table bucketed (and sorted) by ``i``; every step's
+    vector is written bucketed the same way, so the step's join reads matching
+    buckets side by side and neither P nor the vector is shuffled.  Hub rows
+    (a bounded set of ids) are stored plainly and meet a broadcast copy of
+    their scores.  Catalog entries are session-scoped external tables over
+    folders this run created.
+    """
 
-    def __init__(self, p: DataFrame, hot_rows: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, cold: DataFrame, hot: DataFrame,
+                 hot_ids: DataFrame):
+        self.spark = spark
+        self.root = root
+        self.buckets = shuffle_partitions(spark)
+        self.tag = uuid.uuid4().hex[:12]
+        self.tables: list[str] = []
+        hot_ids.select("i").distinct().write.parquet(f"{root}/hot_ids")
+        self.hot_ids = spark.read.parquet(f"{root}/hot_ids")
+        hot.write.parquet(f"{root}/p_hot")
+        self.hot = spark.read.parquet(f"{root}/p_hot")
+        self.cold = self.save_bucketed(cold, f"{root}/p_cold", "p")
+
+    @classmethod
+    def from_matrix(cls, p: DataFrame, hot_ids: DataFrame, root: str) -> "_SplitMatrix":
         spark = p.sparkSession
-        checkpoint_root(spark)
-        parts = shuffle_partitions(spark)
-        hot_b = F.broadcast(hot_rows.select("i").distinct())
-        p_all = p.checkpoint(eager=True)
-        self.cold = p_all.join(hot_b, "i", "left_anti").repartition(parts, "i").checkpoint(eager=True)
-        self.hot = p_all.join(hot_b, "i", "left_semi")
-        self.hot_ids = hot_rows.select("i").distinct().checkpoint(eager=True)
+        p.write.parquet(f"{root}/p")
+        stored = spark.read.parquet(f"{root}/p")
+        hot_b = F.broadcast(hot_ids.select("i").distinct())
+        return cls(spark, root, stored.join(hot_b, "i", "left_anti"), stored.join(hot_b, "i", "left_semi"),
+                   hot_ids)
+
+    @classmethod
+    def from_product(cls, f: DataFrame, w: DataFrame, hot_ids: DataFrame, root: str) -> "_SplitMatrix":
+        """``P = F . W`` split by splitting F: a row of P comes from the same row of F."""
+        hot_b = F.broadcast(hot_ids.select("i").distinct())
+        return cls(f.sparkSession, root,
+                   transition_matrix(f.join(hot_b, "i", "left_anti"), w),
+                   transition_matrix(f.join(hot_b, "i", "left_semi"), w),
+                   hot_ids)
+
+    def save_bucketed(self, df: DataFrame, path: str, label: str, observation: Observation | None = None,
+                      metric=None) -> DataFrame:
+        name = f"kgrank_{label}_{self.tag}_{len(self.tables)}"
+        if observation is not None:
+            df = df.observe(observation, metric)
+        df.write.bucketBy(self.buckets, "i").sortBy("i").option("path", path).saveAsTable(name)
+        self.tables.append(name)
+        return self.spark.table(name)
 
     def step(self, s: DataFrame, d: float, n_entities: int) -> DataFrame:
         s = s.select("i", F.col("value").alias("s"))
@@ -92,6 +133,11 @@ class _SplitMatrix:
             F.max(F.when(F.col("i") == F.col("j"), F.col("s"))).alias("prev"),
         )
 
+    def release(self) -> None:
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        delete_path(self.spark, self.root)
+
 
 def _step_dir(root: str, k: int) -> str:
     return f"{root}/step={k:05d}"
@@ -105,6 +151,59 @@ def _stored_steps(spark: SparkSession, root: str) -> list[int]:
     return sorted(steps)
 
 
+def _distance_metric():
+    return F.sqrt(F.coalesce(F.sum((F.col("value") - F.col("prev")) ** 2), F.lit(0.0))).alias("distance")
+
+
+def _iterate(matrix: _SplitMatrix, n_entities: int, n_triples: int, d: float, epsilon: float,
+             max_iter: int, state_dir: str | None, stop_after: int | None) -> RankResult:
+    spark = matrix.spark
+    own_state = state_dir is None
+    root = state_dir or scratch_path(spark, "rank")
+    done = _stored_steps(spark, root)
+    trace: list[tuple[int, float]] = []
+    k, distance = 0, math.inf
+    if done:
+        # Resume: the stored step is read as a plain table (its bucket layout
+        # is not recorded), so only this first step shuffles the vector.
+        k = done[-1]
+        last = spark.read.parquet(_step_dir(root, k))
+        distance = float(last.select(_distance_metric()).first()[0])
+        s = last.select("i", "value")
+    else:
+        s = matrix.save_bucketed(initial_scores(spark, n_entities, n_triples),
+                                 f"{matrix.root}/start", "s")
+    made: list[int] = []
+    new_steps = 0
+    try:
+        while k < max_iter and not (k >= 1 and distance <= epsilon):
+            if stop_after is not None and new_steps >= stop_after:
+                break
+            k += 1
+            obs = Observation(f"rank_step_{k}")
+            s = matrix.save_bucketed(matrix.step(s, d, n_entities), _step_dir(root, k), "s", obs,
+                                     _distance_metric())
+            distance = float(obs.get["distance"])
+            if math.isnan(distance):
+                raise ArithmeticError(f"step {k} produced NaN scores")
+            trace.append((k, distance))
+            if made and (own_state or made[-1] == k - 1):
+                delete_path(spark, _step_dir(root, made[-1]))
+                made.pop()
+            made.append(k)
+            new_steps += 1
+    finally:
+        matrix.release()
+    return RankResult(spark, _step_dir(root, k), k, distance, trace)
+
+
+def _check(n_entities: int, max_iter: int) -> None:
+    if n_entities <= 0:
+        raise ValueError("the graph has no terms to rank")
+    if max_iter < 1:
+        raise ValueError("max_iter must be at least 1")
+
+
 def rank_entities(p: DataFrame, n_entities: int, n_triples: int, hot_rows: DataFrame | None = None,
                   d: float = DAMPING, epsilon: float = EPSILON, max_iter: int = MAX_ITER,
                   state_dir: str | None = None, stop_after: int | None = None) -> RankResult:
@@ -119,51 +218,23 @@ def rank_entities(p: DataFrame, n_entities: int, n_triples: int, hot_rows: DataF
     ``stop_after`` ends the run early after that many new steps (for tests of
     resumption); the result then reports the steps done so far.
     """
-    if n_entities <= 0:
-        raise ValueError("the graph has no terms to rank")
-    if max_iter < 1:
-        raise ValueError("max_iter must be at least 1")
+    _check(n_entities, max_iter)
     spark = p.sparkSession
-    own_state = state_dir is None
-    root = state_dir or scratch_path(spark, "rank")
     if hot_rows is None:
         counts = p.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
         nnz = counts.agg(F.sum("n")).first()[0] or 0
         hot_rows = counts.filter(F.col("n") >= hot_threshold(int(nnz), shuffle_partitions(spark))).select("i")
-    matrix = _SplitMatrix(p, hot_rows)
+    matrix = _SplitMatrix.from_matrix(p, hot_rows, scratch_path(spark, "walk-matrix"))
+    return _iterate(matrix, n_entities, n_triples, d, epsilon, max_iter, state_dir, stop_after)
 
-    done = _stored_steps(spark, root)
-    trace: list[tuple[int, float]] = []
-    k, distance = 0, math.inf
-    if done:
-        k = done[-1]
-        last = spark.read.parquet(_step_dir(root, k))
-        distance = float(last.agg(F.sqrt(F.sum((F.col("value") - F.col("prev")) ** 2))).first()[0])
-        s = last.select("i", "value")
-    else:
-        s = initial_scores(spark, n_entities, n_triples)
 
-    made: list[int] = []
-    new_steps = 0
-    while k < max_iter and not (k >= 1 and distance <= epsilon):
-        if stop_after is not None and new_steps >= stop_after:
-            break
-        k += 1
-        obs = Observation(f"rank_step_{k}")
-        nxt = matrix.step(s, d, n_entities).observe(
-            obs, F.sqrt(F.coalesce(F.sum((F.col("value") - F.col("prev")) ** 2), F.lit(0.0))).alias("distance"))
-        nxt.write.parquet(_step_dir(root, k))
-        distance = float(obs.get["distance"])
-        if math.isnan(distance):
-            raise ArithmeticError(f"step {k} produced NaN scores")
-        trace.append((k, distance))
-        if made and (own_state or made[-1] == k - 1):
-            delete_path(spark, _step_dir(root, made[-1]))
-            made.pop()
-        made.append(k)
-        new_steps += 1
-        s = spark.read.parquet(_step_dir(root, k)).select("i", "value")
-    return RankResult(spark, _step_dir(root, k), k, distance, trace)
+def rank_walk(f: DataFrame, w: DataFrame, n_entities: int, n_triples: int, hot_rows: DataFrame,
+              d: float = DAMPING, epsilon: float = EPSILON, max_iter: int = MAX_ITER,
+              state_dir: str | None = None, stop_after: int | None = None) -> RankResult:
+    """As :func:`rank_entities`, with ``P = F . W`` built split by hub rows."""
+    _check(n_entities, max_iter)
+    matrix = _SplitMatrix.from_product(f, w, hot_rows, scratch_path(f.sparkSession, "walk-matrix"))
+    return _iterate(matrix, n_entities, n_triples, d, epsilon, max_iter, state_dir, stop_after)
 
 
 def rank_triples(f: DataFrame, entity_scores: DataFrame, hot_entities: DataFrame | None = None) -> DataFrame:
@@ -213,12 +284,11 @@ def rank_graph(graph: WalkGraph, d: float = DAMPING, epsilon: float = EPSILON,
                max_iter: int = MAX_ITER, state_dir: str | None = None,
                stop_after: int | None = None) -> GraphRanking:
     """Build ``P`` from a stored graph and run the loop on it."""
-    p = transition_matrix(graph.f(), graph.w())
     spark = graph.spark
     # A row of P has at most three cells per triple of its term, so the hub
     # rows of P are among the terms of large degree.
     threshold = hot_threshold(3 * (graph.n_entities + 6 * graph.n_triples), shuffle_partitions(spark))
     hot = graph.entities.filter(3 * F.col("degree") >= threshold).select(F.col("entity_id").alias("i"))
-    result = rank_entities(p, graph.n_entities, graph.n_triples, hot, d, epsilon, max_iter,
-                           state_dir, stop_after)
+    result = rank_walk(graph.f(), graph.w(), graph.n_entities, graph.n_triples, hot, d, epsilon,
+                       max_iter, state_dir, stop_after)
     return GraphRanking(graph, result)
