@@ -17,19 +17,24 @@ pure function of stored values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _POS_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def write_dense_ids(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_dense_ids(df: DataFrame, path: str, mode: str = "errorifexists",
+                    observation: Observation | None = None, metrics: list | None = None) -> int:
     """Store ``df`` (distinct rows) so that :func:`read_dense_ids` numbers them.
 
     The rows must already be unique; numbering follows the physical partitions
     of ``df`` and needs no extra shuffle.  A retried task rewrites its whole
     partition, so ``_pos`` is always ``0 .. k-1`` inside each stored partition.
+    Returns the number of rows.  ``observation`` with ``metrics`` collects
+    aggregates of ``df`` during the same write.
     """
+    if observation is not None:
+        df = df.observe(observation, *metrics)
     staged = df.select(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)).alias("_pos"),
@@ -50,6 +55,7 @@ def write_dense_ids(df: DataFrame, path: str, mode: str = "errorifexists") -> No
         total += int(row["n"])
     schema = "_part int, _offset long"
     spark.createDataFrame(offsets, schema).coalesce(1).write.mode(mode).parquet(f"{path}/offsets")
+    return total
 
 
 def read_dense_ids(spark: SparkSession, path: str, id_col: str) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.operators.dictionary import read_dense_ids, write_dense_ids
@@ -174,16 +174,15 @@ def build_walk_graph(triples: DataFrame, path: str, mode: str = "errorifexists")
     stages read the stored ids.
     """
     spark = triples.sparkSession
-    write_dense_ids(distinct_triples(triples.select("s", "p", "o")), f"{path}/triples", mode)
+    rows = Observation("graph_rows")
+    n_triples = write_dense_ids(distinct_triples(triples.select("s", "p", "o")), f"{path}/triples", mode,
+                                rows, [F.sum("cnt").alias("rows")])
+    n_rows = int(rows.get["rows"] or 0)
     tdict = read_dense_ids(spark, f"{path}/triples", "triple_id")
     edges = triple_edges(tdict).select("triple_id", "cnt", "term", "mask", "c")
     degrees = edges.groupBy("term").agg(F.sum("c").alias("degree"))
-    write_dense_ids(degrees, f"{path}/entities", mode)
+    n_entities = write_dense_ids(degrees, f"{path}/entities", mode)
     edict = read_dense_ids(spark, f"{path}/entities", "entity_id")
-
-    stats = tdict.agg(F.count(F.lit(1)), F.sum("cnt")).first()
-    n_triples, n_rows = int(stats[0]), int(stats[1] or 0)
-    n_entities = edict.count()
     graph = WalkGraph(spark, path, n_triples, n_entities, n_rows)
 
     threshold = hot_threshold(3 * n_rows, shuffle_partitions(spark))

@@ -76,58 +76,48 @@ class RankResult:
 class _SplitMatrix:
     """``P`` split by row into hub rows and the rest, stored once for the loop.
 
-    The non-hub rows are a table bucketed (and sorted) by ``i``; every step's
-    vector is written bucketed the same way, so the step's join reads matching
-    buckets side by side and neither P nor the vector is shuffled.  Hub rows
-    (a bounded set of ids) are stored plainly and meet a broadcast copy of
-    their scores.  Catalog entries are session-scoped external tables over
-    folders this run created.
+    ``P`` is written once as a table partitioned by a hub flag and bucketed
+    (and sorted) by ``i``.  The non-hub part is read as a bucketed table and
+    every step's vector is written bucketed the same way, so the step's join
+    reads matching buckets with no exchange on either side.  Hub rows are read
+    as plain files (split by size, not by bucket) and meet a broadcast copy of
+    their scores.  The hub ids are a bounded list held on the driver.
+    Catalog entries are session-scoped external tables over folders this run
+    created.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cold: DataFrame, hot: DataFrame,
-                 hot_ids: DataFrame):
+    def __init__(self, p: DataFrame, hot_ids: list[int], root: str):
+        spark = p.sparkSession
         self.spark = spark
         self.root = root
         self.buckets = shuffle_partitions(spark)
         self.tag = uuid.uuid4().hex[:12]
         self.tables: list[str] = []
-        hot_ids.select("i").distinct().write.parquet(f"{root}/hot_ids")
-        self.hot_ids = spark.read.parquet(f"{root}/hot_ids")
-        hot.write.parquet(f"{root}/p_hot")
-        self.hot = spark.read.parquet(f"{root}/p_hot")
-        self.cold = self.save_bucketed(cold, f"{root}/p_cold", "p")
-
-    @classmethod
-    def from_matrix(cls, p: DataFrame, hot_ids: DataFrame, root: str) -> "_SplitMatrix":
-        spark = p.sparkSession
-        p.write.parquet(f"{root}/p")
-        stored = spark.read.parquet(f"{root}/p")
-        hot_b = F.broadcast(hot_ids.select("i").distinct())
-        return cls(spark, root, stored.join(hot_b, "i", "left_anti"), stored.join(hot_b, "i", "left_semi"),
-                   hot_ids)
-
-    @classmethod
-    def from_product(cls, f: DataFrame, w: DataFrame, hot_ids: DataFrame, root: str) -> "_SplitMatrix":
-        """``P = F . W`` split by splitting F: a row of P comes from the same row of F."""
-        hot_b = F.broadcast(hot_ids.select("i").distinct())
-        return cls(f.sparkSession, root,
-                   transition_matrix(f.join(hot_b, "i", "left_anti"), w),
-                   transition_matrix(f.join(hot_b, "i", "left_semi"), w),
-                   hot_ids)
+        self.hot_ids = sorted(set(int(x) for x in hot_ids))
+        flagged = p.withColumn("hub", F.col("i").isin(self.hot_ids) if self.hot_ids else F.lit(False))
+        stored = self.save_bucketed(flagged, f"{root}/p", "p", partition_by="hub")
+        self.cold = stored.filter(~F.col("hub")).drop("hub")
+        hub_dir = f"{root}/p/hub=true"
+        self.hot = spark.read.parquet(hub_dir) if self.hot_ids and path_exists(spark, hub_dir) else None
 
     def save_bucketed(self, df: DataFrame, path: str, label: str, observation: Observation | None = None,
-                      metric=None) -> DataFrame:
+                      metric=None, partition_by: str | None = None) -> DataFrame:
         name = f"kgrank_{label}_{self.tag}_{len(self.tables)}"
         if observation is not None:
             df = df.observe(observation, metric)
-        df.write.bucketBy(self.buckets, "i").sortBy("i").option("path", path).saveAsTable(name)
+        writer = df.write.bucketBy(self.buckets, "i").sortBy("i").option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.saveAsTable(name)
         self.tables.append(name)
         return self.spark.table(name)
 
     def step(self, s: DataFrame, d: float, n_entities: int) -> DataFrame:
         s = s.select("i", F.col("value").alias("s"))
-        s_hot = s.join(F.broadcast(self.hot_ids), "i", "left_semi")
-        products = self.hot.join(F.broadcast(s_hot), "i").unionByName(self.cold.join(s, "i"))
+        products = self.cold.join(s, "i")
+        if self.hot is not None:
+            s_hot = s.filter(F.col("i").isin(self.hot_ids))
+            products = self.hot.join(F.broadcast(s_hot), "i").unionByName(products)
         return products.groupBy(F.col("j").alias("i")).agg(
             (F.lit(d) * F.sum(F.col("value") * F.col("s")) + F.lit((1.0 - d) / n_entities)).alias("value"),
             F.max(F.when(F.col("i") == F.col("j"), F.col("s"))).alias("prev"),
@@ -197,6 +187,15 @@ def _iterate(matrix: _SplitMatrix, n_entities: int, n_triples: int, d: float, ep
     return RankResult(spark, _step_dir(root, k), k, distance, trace)
 
 
+def _bounded_ids(hot_rows: DataFrame, limit: int = 1_000_000) -> list[int]:
+    """Collect hub ids; they are chosen by a count threshold, so there are at
+    most a few per shuffle partition, and a larger set is refused."""
+    ids = [int(r[0]) for r in hot_rows.select("i").limit(limit + 1).collect()]
+    if len(ids) > limit:
+        raise ValueError("hub set too large to broadcast; raise the hub threshold")
+    return ids
+
+
 def _check(n_entities: int, max_iter: int) -> None:
     if n_entities <= 0:
         raise ValueError("the graph has no terms to rank")
@@ -224,7 +223,7 @@ def rank_entities(p: DataFrame, n_entities: int, n_triples: int, hot_rows: DataF
         counts = p.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
         nnz = counts.agg(F.sum("n")).first()[0] or 0
         hot_rows = counts.filter(F.col("n") >= hot_threshold(int(nnz), shuffle_partitions(spark))).select("i")
-    matrix = _SplitMatrix.from_matrix(p, hot_rows, scratch_path(spark, "walk-matrix"))
+    matrix = _SplitMatrix(p, _bounded_ids(hot_rows), scratch_path(spark, "walk-matrix"))
     return _iterate(matrix, n_entities, n_triples, d, epsilon, max_iter, state_dir, stop_after)
 
 
@@ -233,7 +232,8 @@ def rank_walk(f: DataFrame, w: DataFrame, n_entities: int, n_triples: int, hot_r
               state_dir: str | None = None, stop_after: int | None = None) -> RankResult:
     """As :func:`rank_entities`, with ``P = F . W`` built split by hub rows."""
     _check(n_entities, max_iter)
-    matrix = _SplitMatrix.from_product(f, w, hot_rows, scratch_path(f.sparkSession, "walk-matrix"))
+    p = transition_matrix(f, w)
+    matrix = _SplitMatrix(p, _bounded_ids(hot_rows), scratch_path(f.sparkSession, "walk-matrix"))
     return _iterate(matrix, n_entities, n_triples, d, epsilon, max_iter, state_dir, stop_after)
 
 

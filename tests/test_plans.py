@@ -20,8 +20,9 @@ def test_walk_step_joins_without_exchanging_the_matrix(spark):
     rows = [(f"<urn:s{k % 50}>", f"<urn:p{k % 4}>", f"<urn:o{k % 40}>") for k in range(500)]
     df = spark.createDataFrame(rows, "s string, p string, o string")
     g = graph.build_walk_graph(df, scratch_path(spark, "plan"))
-    hot = g.entities.filter("degree > 100").selectExpr("entity_id AS i")
-    m = rank._SplitMatrix.from_product(g.f(), g.w(), hot, scratch_path(spark, "plan-matrix"))
+    hot = [r.entity_id for r in g.entities.filter("degree > 100").collect()]
+    assert hot
+    m = rank._SplitMatrix(rank.transition_matrix(g.f(), g.w()), hot, scratch_path(spark, "plan-matrix"))
     s = m.save_bucketed(rank.initial_scores(spark, g.n_entities, g.n_triples), m.root + "/s0", "s")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -116,3 +116,19 @@ def test_resume_after_stop_gives_the_uninterrupted_result(spark):
     a = {x.i: x.value for x in whole.result.scores.collect()}
     b = {x.i: x.value for x in rest.result.scores.collect()}
     assert a == pytest.approx(b, rel=1e-12)
+
+
+def test_walk_with_forced_hub_rows_matches_model(spark):
+    """Rows of P for the given hub ids are joined by broadcast; results must not change."""
+    rows = [(f"<urn:e{k}>", "<urn:kindOf>", "<urn:Class>") for k in range(40)]
+    rows += [(f"<urn:e{k}>", "<urn:knows>", f"<urn:e{(k * 3) % 40}>") for k in range(25)]
+    df = spark.createDataFrame(rows, "s string, p string, o string")
+    g = graph.build_walk_graph(df, scratch_path(spark, "forced-hubs"))
+    hubs = g.entities.filter(F.col("degree") >= 20).select(F.col("entity_id").alias("i"))
+    assert hubs.count() >= 2
+    r = rank.rank_walk(g.f(), g.w(), g.n_entities, g.n_triples, hubs)
+    ent, _, steps = numpy_walk(rows)
+    assert r.steps == steps
+    names = {x.entity_id: x.term for x in g.entities.collect()}
+    got = {names[x.i]: x.value for x in r.scores.collect()}
+    assert got == pytest.approx(ent, rel=1e-9)
