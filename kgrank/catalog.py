@@ -110,10 +110,10 @@ def entity_to_triple_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def graph_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct triple and term counts, written as a one-file report."""
     triples = _triples(spark, folder)
-    counts = graph.distinct_triples(triples).agg(F.count(F.lit(1)).alias("n_triples")).crossJoin(
-        graph.distinct_entities(triples).agg(F.count(F.lit(1)).alias("n_entities"))).first()
+    counts = {"n_triples": graph.distinct_triples(triples).count(),
+              "n_entities": graph.distinct_entities(triples).count()}
     path = scratch_path(spark, "statistics")
-    storage.write_report(spark, counts.asDict(), path)
+    storage.write_report(spark, counts, path)
     report = storage.read_report(spark, path)
     return spark.createDataFrame([(report["n_triples"], report["n_entities"])],
                                  "n_triples long, n_entities long")

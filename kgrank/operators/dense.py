@@ -41,14 +41,9 @@ def entries_to_dense(cells: DataFrame, width: int | None = None) -> DataFrame:
         width = 0 if top is None else int(top) + 1
     if width < 0:
         raise ValueError("width must not be negative")
-    stored_j = F.max("j")
-    grouped = merged.groupBy("i").agg(
-        F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_cells"),
-        stored_j.alias("_top"),
-    )
-    bad = grouped.filter(F.col("_top") >= width).limit(1).count()
-    if bad:
+    if merged.filter((F.col("j") >= width) | (F.col("j") < 0)).limit(1).count():
         raise ValueError(f"a stored column index is outside width {width}")
+    grouped = merged.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_cells"))
     return grouped.select(
         "i",
         F.transform(

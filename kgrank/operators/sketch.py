@@ -1,8 +1,8 @@
 """Cheap estimates for sizing and skew planning.
 
-* :func:`approx_graph_statistics` -- HyperLogLog++ counts of distinct triples
-  and distinct terms.  Each task builds one small sketch; only sketches are
-  merged, so nothing is shuffled by key.
+* :func:`approx_graph_statistics` -- HyperLogLog counts of distinct triples
+  and distinct terms (Spark's DataSketches HLL functions).  Each task builds
+  one small sketch; only sketches are merged, so nothing is shuffled by key.
 * :func:`heavy_hitter_terms` -- hub terms holding a given share of all triple
   positions.  Spark's frequent-items pass (bounded counters per partition)
   proposes candidates; a second pass counts only those, exactly, against a
@@ -14,22 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches: 0.5% gives about
-# 64k registers per sketch and keeps a 2% error beyond four deviations.
-DEFAULT_RSD = 0.005
+# log2 of the HLL register count: 2^16 registers give a relative standard
+# error of about 0.4%, so a 2% error lies beyond four deviations; a partial
+# sketch is at most 32 KB.
+DEFAULT_LG_K = 16
 
 
-def approx_graph_statistics(triples: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_graph_statistics(triples: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """One row ``(n_triples_est, n_entities_est)`` as doubles.
 
     Distinct triples are sketched by a 64-bit hash of the three terms;
     terms by their strings, over all positions at once.
     """
-    t = triples.agg(F.approx_count_distinct(F.xxhash64("s", "p", "o"), rsd).alias("n_triples_est"))
-    e = triples.select(F.explode(F.array("s", "p", "o")).alias("term")) \
-        .agg(F.approx_count_distinct("term", rsd).alias("n_entities_est"))
-    return t.crossJoin(e).select(F.col("n_triples_est").cast("double"),
-                                 F.col("n_entities_est").cast("double"))
+    # One pass: every term slot carries its triple's hash, so both sketches
+    # are built by the same aggregate (a triple's three slots add one value).
+    slots = triples.select(F.xxhash64("s", "p", "o").alias("h"), F.explode(F.array("s", "p", "o")).alias("term"))
+    return slots.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_k)).cast("double").alias("n_triples_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_k)).cast("double").alias("n_entities_est"),
+    )
 
 
 def heavy_hitter_terms(triples: DataFrame, share: float = 0.01, floor: float = 0.5) -> DataFrame:
