@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.operators import dense, extract, graph, rank, sketch, sparse
+from kgrank.operators import components, dense, extract, graph, rank, sketch, sparse
 from kgrank.operators.dictionary import read_dense_ids, write_dense_ids
 from kgrank.operators.skew import lookup_join
 from kgrank.session import scratch_path
@@ -242,6 +242,16 @@ def predicate_score_totals(spark: SparkSession, folder: str) -> DataFrame:
     return extract.predicate_score_totals(_ranked(spark, folder))
 
 
+def trimmed_graph_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Triple and term counts of the whole graph and of each trimmed subgraph."""
+    return extract.trimmed_graph_statistics(_ranked(spark, folder))
+
+
+def graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components with their sizes and shares of terms and score."""
+    return components.graph_components(_ranked(spark, folder))
+
+
 # ---------------------------------------------------------------- N-Triples text
 
 def read_ntriples(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,22 @@ UNION ALL SELECT 'PREDICATES', s, p, o FROM st WHERE p IN (SELECT term FROM abov
 UNION ALL SELECT 'NON_PREDICATES', s, p, o FROM st
   WHERE s IN (SELECT term FROM above) OR o IN (SELECT term FROM above)"""
 
+TRIMMED_GRAPH_COUNTS = _walk() + """
+, kept AS (
+  SELECT 'TRIPLES' AS mode, s, p, o FROM st, mt WHERE score > m + 1e-9 * abs(m)
+  UNION ALL SELECT 'NODES', s, p, o FROM st
+    WHERE s IN (SELECT term FROM above) OR p IN (SELECT term FROM above) OR o IN (SELECT term FROM above)
+  UNION ALL SELECT 'PREDICATES', s, p, o FROM st WHERE p IN (SELECT term FROM above)
+  UNION ALL SELECT 'NON_PREDICATES', s, p, o FROM st
+    WHERE s IN (SELECT term FROM above) OR o IN (SELECT term FROM above)),
+modes(mode) AS (VALUES ('TRIPLES'), ('NODES'), ('PREDICATES'), ('NON_PREDICATES'))
+SELECT 'GRAPH' AS mode, (SELECT count(*) FROM st)::BIGINT AS n_triples, (SELECT count(*) FROM sn)::BIGINT AS n_entities
+UNION ALL
+SELECT m.mode,
+       (SELECT count(*) FROM kept k WHERE k.mode = m.mode)::BIGINT,
+       (SELECT count(DISTINCT t) FROM (SELECT unnest([s, p, o]) AS t FROM kept k WHERE k.mode = m.mode))::BIGINT
+FROM modes m"""
+
 TOP_HUNDRED_TERMS = _walk() + """
 SELECT (row_number() OVER (ORDER BY score DESC, term))::INTEGER AS rank, term, score
 FROM sn ORDER BY score DESC, term LIMIT 100"""

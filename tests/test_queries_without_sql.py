@@ -62,3 +62,32 @@ def test_export_matrix_csv_round_trips(spark, folder):
     cells = {(int(a), int(b)): float(c) for a, b, c in (line.split(",") for line in lines)}
     want = {(r.i, r.j): r.value for r in catalog.matrix_transpose(spark, folder).collect()}
     assert cells == {(j, i): v for (i, j), v in want.items()}
+
+
+def test_graph_components_match_union_find(spark, folder):
+    triples = spark.read.parquet(f"{folder}/triples.parquet").distinct().collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for s, p, o in triples:
+        for t in (p, o):
+            a, b = find(s), find(t)
+            if a != b:
+                parent[a] = b
+    sizes, counts = {}, {}
+    for t in list(parent):
+        sizes[find(t)] = sizes.get(find(t), 0) + 1
+    for s, _, _ in triples:
+        counts[find(s)] = counts.get(find(s), 0) + 1
+    want = sorted((sizes[r], counts[r]) for r in sizes)
+    got = catalog.graph_components(spark, folder).collect()
+    assert sorted((r.n_entities, r.n_triples) for r in got) == want
+    # The walk keeps each component's share of the score equal to its share of the terms.
+    assert all(abs(r.score_share - r.entity_share) <= 1e-6 for r in got)
+    assert abs(sum(r.score_share for r in got) - 1.0) <= 1e-9

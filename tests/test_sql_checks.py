@@ -22,7 +22,7 @@ PAIRS = {
     "filter_triples": "SUBGRAPH_TRIPLES", "filter_nodes": "SUBGRAPH_NODES",
     "filter_predicates": "SUBGRAPH_PREDICATES", "filter_non_predicates": "SUBGRAPH_NON_PREDICATES",
     "subgraph_all_modes": "SUBGRAPHS_BY_MODE", "top_ranked_entities": "TOP_HUNDRED_TERMS",
-    "predicate_score_totals": "PREDICATE_SCORE_TOTALS", "resume_ranking_after_stop": "TERM_WALK_SCORES",
+    "predicate_score_totals": "PREDICATE_SCORE_TOTALS", "trimmed_graph_statistics": "TRIMMED_GRAPH_COUNTS", "resume_ranking_after_stop": "TERM_WALK_SCORES",
     "matrix_shape": "MATRIX_SHAPES", "matrix_multiply": "LEFT_TIMES_RIGHT",
     "matrix_vector_multiply": "LEFT_TIMES_U", "matrix_add_inner": "LEFT_PLUS_OTHER_INNER",
     "matrix_add_outer": "LEFT_PLUS_OTHER_OUTER", "matrix_multiply_reciprocal": "LEFT_TIMES_RIGHT_RECIPROCAL",
