@@ -1,5 +1,7 @@
 """Physical plans: pushdown, no Cartesian products, no exchange of the walk matrix."""
 
+import re
+
 from kgrank.operators import extract, graph, rank
 from kgrank.session import scratch_path
 
@@ -42,3 +44,8 @@ def test_no_cartesian_product_in_extraction(spark):
     r = rank.rank_graph(graph.build_walk_graph(df, scratch_path(spark, "cart")))
     for mode in extract.MODES:
         assert "CartesianProduct" not in plan_text(extract.filter_subgraph(r, mode))
+    text = plan_text(extract.trimmed_graph_statistics(r))
+    assert "CartesianProduct" not in text and "NestedLoop" not in text
+    # Counting works on ids: no scan reads a term string.
+    schemas = re.findall(r"ReadSchema: struct<[^>]*>", text)
+    assert schemas and not any("string" in x for x in schemas)
