@@ -153,7 +153,11 @@ def rank_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return _ranked(spark, folder).term_scores()
+    """Every term's score; the step count and the last distance are stored as a report."""
+    ranking = _ranked(spark, folder)
+    storage.write_report(spark, {"steps": ranking.result.steps, "distance": ranking.result.distance},
+                         scratch_path(spark, "rank-report"))
+    return ranking.term_scores()
 
 
 def rank_triples(spark: SparkSession, folder: str) -> DataFrame:

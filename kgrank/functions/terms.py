@@ -11,16 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Escapes allowed inside IRIs and literals: \uXXXX and \UXXXXXXXX.
-UCHAR = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}"
+# Escapes for a character: \uXXXX and \UXXXXXXXX.  Surrogates count in pairs only,
+# and no character lies above 10FFFF.
+_HEX = "[0-9A-Fa-f]"
+UCHAR = (
+    rf"\\u(?![Dd][89A-Fa-f]){_HEX}{{4}}"
+    rf"|\\u[Dd][89ABab]{_HEX}{{2}}\\u[Dd][C-Fc-f]{_HEX}{{2}}"
+    rf"|\\U(?:0000(?![Dd][89A-Fa-f])|000[1-9A-Fa-f]|0010){_HEX}{{4}}"
+)
 
 # Absolute IRI in angle brackets: a scheme, a colon, then no space, control
-# character or any of <>"{}|^`\ unless written as UCHAR.
-IRI = r'<[A-Za-z][A-Za-z0-9+.\-]*+:(?:[^\x00-\x20<>"{}|^`\\]|' + UCHAR + r")*+>"
+# character or any of <>"{}|^`\, neither as such nor as an escape.
+_NO_IRI_CHAR = r"(?!\\(?:u|U0000)00(?:[01][0-9A-Fa-f]|2[02]|3[CEce]|5[CEce]|60|7[B-Db-d]))"
+IRI = r'<[A-Za-z][A-Za-z0-9+.\-]*+:(?:[^\x00-\x20<>"{}|^`\\]|' + _NO_IRI_CHAR + "(?:" + UCHAR + r"))*+>"
 
 # Blank node label: may hold dots inside, but not at its end.
-_PN_FIRST = r"A-Za-z0-9_\u00C0-\uD7FF\uF900-\uFFFD\x{10000}-\x{EFFFF}"
-_PN_CHAR = _PN_FIRST + r"\-\u00B7"
+_PN_FIRST = (
+    r"A-Za-z_:0-9\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{2FF}\x{370}-\x{37D}\x{37F}-\x{1FFF}\x{200C}-\x{200D}"
+    r"\x{2070}-\x{218F}\x{2C00}-\x{2FEF}\x{3001}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFFD}\x{10000}-\x{EFFFF}"
+)
+_PN_CHAR = _PN_FIRST + r"\-\x{B7}\x{300}-\x{36F}\x{203F}-\x{2040}"
 BNODE = r"_:[" + _PN_FIRST + r"](?:[" + _PN_CHAR + r".]*[" + _PN_CHAR + r"])?"
 
 # Literal: quoted string with escapes, then an optional language tag or datatype.
@@ -34,11 +44,11 @@ TRIPLE_LINE = (
     + IRI + "|" + BNODE
     + r")[ \t]*+(" + IRI
     + r")[ \t]*+(" + IRI + "|" + BNODE + "|" + LITERAL
-    + r")[ \t]*+\.[ \t]*+(?:#[^\n\r]*+)?$"
+    + r")[ \t]*+\.[ \t]*+(?:#[^\n\r]*+)?\z"
 )
 
 # Lines that carry no triple and are not errors.
-BLANK_OR_COMMENT = r"(?s)^\s*+(?:#.*+)?$"
+BLANK_OR_COMMENT = r"(?s)^\s*+(?:#.*+)?\z"
 
 XSD_STRING = "<http://www.w3.org/2001/XMLSchema#string>"
 
@@ -48,13 +58,15 @@ _SEP = "\n"
 
 
 def split_triple_line(line: Column) -> Column:
-    """Array [subject, predicate, object] as written, or a 1-element array
-    holding the line itself when it is not a valid triple line.
+    """Array [subject, predicate, object] as written; another number of elements
+    when it is not a valid triple line.
 
     One regex pass per line: the match is rewritten to the three groups joined
-    by a separator that no valid line can contain.
+    by a separator that no valid line can contain.  A line that holds the
+    separator itself is kept whole.
     """
-    return F.split(F.regexp_replace(line, TRIPLE_LINE, "$1\n$2\n$3"), _SEP)
+    return F.when(F.instr(line, _SEP) > 0, F.array(line)) \
+        .otherwise(F.split(F.regexp_replace(line, TRIPLE_LINE, "$1\n$2\n$3"), _SEP))
 
 
 def is_blank_or_comment(line: Column) -> Column:

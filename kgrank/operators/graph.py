@@ -107,19 +107,32 @@ def entity_to_triple_cells(triples: DataFrame) -> DataFrame:
     The degree lookup joins on the term; hub terms meet a broadcast copy of
     their (few) degree rows instead of shuffling their edges to one task.
     """
-    spark = triples.sparkSession
     edges = triple_edges(distinct_triples(triples))
-    degrees = entity_degrees(triples)
-    hot = _hot_terms(spark, degrees)
+    degrees = _edge_totals(edges)
+    width = shuffle_partitions(triples.sparkSession)
+    total = degrees.agg(F.sum("edges")).first()[0] or 0
+    hot = degrees.filter(F.col("edges") >= hot_threshold(int(total), width)).select("term")
     joined = lookup_join(edges, degrees, "term", hot)
     return joined.select("term", "s", "p", "o", (F.col("c") / F.col("degree")).alias("value"))
 
 
-def _hot_terms(spark: SparkSession, degrees: DataFrame) -> DataFrame:
-    """Terms whose degree alone would overfill a partition (bounded set)."""
-    slots = degrees.agg(F.sum("degree")).first()[0] or 0
-    threshold = hot_threshold(int(slots), shuffle_partitions(spark))
-    return degrees.filter(F.col("degree") >= threshold).select("term")
+def _edge_totals(edges: DataFrame) -> DataFrame:
+    """``(term, degree, edges)``: positions with repeated rows, and distinct triples.
+
+    Joins move distinct edges, so hubs are told by ``edges``: repeated rows
+    neither make a hub nor hide one.
+    """
+    return edges.groupBy("term").agg(F.sum("c").alias("degree"), F.count(F.lit(1)).alias("edges"))
+
+
+def hub_terms(entities: DataFrame, n_triples: int) -> DataFrame:
+    """Rows of the term dictionary whose edges would overfill a partition.
+
+    A graph of ``n_triples`` distinct triples has at most three edges for each,
+    so at most a few terms per shuffle partition are hubs.
+    """
+    width = shuffle_partitions(entities.sparkSession)
+    return entities.filter(F.col("edges") >= hot_threshold(3 * n_triples, width))
 
 
 @dataclass
@@ -127,7 +140,7 @@ class WalkGraph:
     """The encoded graph, stored under ``path``.
 
     * ``triples``   -- ``(triple_id, s, p, o, cnt)``, ids ``0 .. T-1``
-    * ``entities``  -- ``(entity_id, term, degree)``, ids ``0 .. N-1``
+    * ``entities``  -- ``(entity_id, term, degree, edges)``, ids ``0 .. N-1``
     * ``incidence`` -- ``(triple_id, entity_id, c, mask, w, f)``: one row per
       cell of W (and of F, transposed)
     """
@@ -162,8 +175,7 @@ class WalkGraph:
 
     def hot_entities(self) -> DataFrame:
         """Entity ids whose edges would overfill a partition (bounded set)."""
-        threshold = hot_threshold(3 * self.n_rows, shuffle_partitions(self.spark))
-        return self.entities.filter(F.col("degree") >= threshold).select("entity_id")
+        return hub_terms(self.entities, self.n_triples).select("entity_id")
 
 
 def build_walk_graph(triples: DataFrame, path: str, mode: str = "errorifexists") -> WalkGraph:
@@ -180,14 +192,11 @@ def build_walk_graph(triples: DataFrame, path: str, mode: str = "errorifexists")
     n_rows = int(rows.get["rows"] or 0)
     tdict = read_dense_ids(spark, f"{path}/triples", "triple_id")
     edges = triple_edges(tdict).select("triple_id", "cnt", "term", "mask", "c")
-    degrees = edges.groupBy("term").agg(F.sum("c").alias("degree"))
-    n_entities = write_dense_ids(degrees, f"{path}/entities", mode)
+    n_entities = write_dense_ids(_edge_totals(edges), f"{path}/entities", mode)
     edict = read_dense_ids(spark, f"{path}/entities", "entity_id")
     graph = WalkGraph(spark, path, n_triples, n_entities, n_rows)
 
-    threshold = hot_threshold(3 * n_rows, shuffle_partitions(spark))
-    hot = edict.filter(F.col("degree") >= threshold).select("term")
-    encoded = lookup_join(edges, edict, "term", hot)
+    encoded = lookup_join(edges, edict, "term", hub_terms(edict, n_triples).select("term"))
     encoded.select(
         "triple_id", "entity_id", "c", "mask",
         (F.col("c") / (F.col("cnt") * 3)).alias("w"),

@@ -76,39 +76,42 @@ class RankResult:
 class _SplitMatrix:
     """``P`` split by row into hub rows and the rest, stored once for the loop.
 
-    ``P`` is written once as a table partitioned by a hub flag and bucketed
-    (and sorted) by ``i``.  The non-hub part is read as a bucketed table and
-    every step's vector is written bucketed the same way, so the step's join
-    reads matching buckets with no exchange on either side.  Hub rows are read
-    as plain files (split by size, not by bucket) and meet a broadcast copy of
-    their scores.  The hub ids are a bounded list held on the driver.
-    Catalog entries are session-scoped external tables over folders this run
-    created.
+    ``P`` is written once with a hub flag as its folder.  The other rows are then
+    dealt by ``i`` and written as a table bucketed (and sorted) by ``i``, one file a
+    bucket; every step's vector is written the same way, so the step's join reads
+    matching buckets with no exchange on either side.  Hub rows stay as plain
+    files (split by size, not by bucket) and meet a broadcast copy of their scores.
+    The hub ids are a small stored table.
+
+    The tables are external ones in the current database, over folders this run
+    made, and :meth:`release` drops them.  After a killed run they stay in a shared
+    metastore: drop those named ``kgrank_<p or s>_<run>_<number>``.
     """
 
-    def __init__(self, p: DataFrame, hot_ids: list[int], root: str):
+    def __init__(self, p: DataFrame, hot_rows: DataFrame, root: str):
         spark = p.sparkSession
         self.spark = spark
         self.root = root
         self.buckets = shuffle_partitions(spark)
         self.tag = uuid.uuid4().hex[:12]
         self.tables: list[str] = []
-        self.hot_ids = sorted(set(int(x) for x in hot_ids))
-        flagged = p.withColumn("hub", F.col("i").isin(self.hot_ids) if self.hot_ids else F.lit(False))
-        stored = self.save_bucketed(flagged, f"{root}/p", "p", partition_by="hub")
-        self.cold = stored.filter(~F.col("hub")).drop("hub")
-        hub_dir = f"{root}/p/hub=true"
-        self.hot = spark.read.parquet(hub_dir) if self.hot_ids and path_exists(spark, hub_dir) else None
+        hot_rows.select(F.col("i").cast("long"), F.lit(True).alias("hub")).distinct().write.parquet(f"{root}/hubs")
+        self.hubs = F.broadcast(spark.read.parquet(f"{root}/hubs"))
+        p.join(self.hubs, "i", "left").withColumn("hub", F.coalesce("hub", F.lit(False))) \
+            .write.partitionBy("hub").parquet(f"{root}/rows")
+        schema = "i long, j long, value double"
+        parts = {flag: f"{root}/rows/hub={flag}" for flag in ("true", "false")}
+        self.hot = spark.read.schema(schema).parquet(parts["true"]) if path_exists(spark, parts["true"]) else None
+        rest = spark.read.schema(schema).parquet(parts["false"]) if path_exists(spark, parts["false"]) \
+            else spark.createDataFrame([], schema)
+        self.cold = self.save_bucketed(rest.repartition(self.buckets, "i"), f"{root}/p", "p")
 
     def save_bucketed(self, df: DataFrame, path: str, label: str, observation: Observation | None = None,
-                      metric=None, partition_by: str | None = None) -> DataFrame:
+                      metric=None) -> DataFrame:
         name = f"kgrank_{label}_{self.tag}_{len(self.tables)}"
         if observation is not None:
             df = df.observe(observation, metric)
-        writer = df.write.bucketBy(self.buckets, "i").sortBy("i").option("path", path)
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.saveAsTable(name)
+        df.write.bucketBy(self.buckets, "i").sortBy("i").option("path", path).saveAsTable(name)
         self.tables.append(name)
         return self.spark.table(name)
 
@@ -116,7 +119,7 @@ class _SplitMatrix:
         s = s.select("i", F.col("value").alias("s"))
         products = self.cold.join(s, "i")
         if self.hot is not None:
-            s_hot = s.filter(F.col("i").isin(self.hot_ids))
+            s_hot = s.join(self.hubs.select("i"), "i", "left_semi")
             products = self.hot.join(F.broadcast(s_hot), "i").unionByName(products)
         return products.groupBy(F.col("j").alias("i")).agg(
             (F.lit(d) * F.sum(F.col("value") * F.col("s")) + F.lit((1.0 - d) / n_entities)).alias("value"),
@@ -130,15 +133,17 @@ class _SplitMatrix:
 
 
 def _step_dir(root: str, k: int) -> str:
-    return f"{root}/step={k:05d}"
+    """A folder of its own for each attempt at step ``k``: what a killed run left is never in the way."""
+    return f"{root}/step={k:05d}-{uuid.uuid4().hex[:8]}"
 
 
-def _stored_steps(spark: SparkSession, root: str) -> list[int]:
-    steps = []
+def _stored_steps(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each completely stored step."""
+    steps = {}
     for name in list_dirs(spark, root):
         if name.startswith("step=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            steps.append(int(name.split("=", 1)[1]))
-    return sorted(steps)
+            steps[int(name.split("=", 1)[1].split("-")[0])] = f"{root}/{name}"
+    return steps
 
 
 def _distance_metric():
@@ -148,7 +153,6 @@ def _distance_metric():
 def _iterate(matrix: _SplitMatrix, n_entities: int, n_triples: int, d: float, epsilon: float,
              max_iter: int, state_dir: str | None, stop_after: int | None) -> RankResult:
     spark = matrix.spark
-    own_state = state_dir is None
     root = state_dir or scratch_path(spark, "rank")
     done = _stored_steps(spark, root)
     trace: list[tuple[int, float]] = []
@@ -156,14 +160,16 @@ def _iterate(matrix: _SplitMatrix, n_entities: int, n_triples: int, d: float, ep
     if done:
         # Resume: the stored step is read as a plain table (its bucket layout
         # is not recorded), so only this first step shuffles the vector.
-        k = done[-1]
-        last = spark.read.parquet(_step_dir(root, k))
+        k = max(done)
+        path = done[k]
+        last = spark.read.parquet(path)
         distance = float(last.select(_distance_metric()).first()[0])
         s = last.select("i", "value")
     else:
-        s = matrix.save_bucketed(initial_scores(spark, n_entities, n_triples),
-                                 f"{matrix.root}/start", "s")
-    made: list[int] = []
+        path = f"{matrix.root}/start"
+        start = initial_scores(spark, n_entities, n_triples).repartition(matrix.buckets, "i")
+        s = matrix.save_bucketed(start, path, "s")
+    made: list[str] = []
     new_steps = 0
     try:
         while k < max_iter and not (k >= 1 and distance <= epsilon):
@@ -171,29 +177,19 @@ def _iterate(matrix: _SplitMatrix, n_entities: int, n_triples: int, d: float, ep
                 break
             k += 1
             obs = Observation(f"rank_step_{k}")
-            s = matrix.save_bucketed(matrix.step(s, d, n_entities), _step_dir(root, k), "s", obs,
-                                     _distance_metric())
+            path = _step_dir(root, k)
+            s = matrix.save_bucketed(matrix.step(s, d, n_entities), path, "s", obs, _distance_metric())
             distance = float(obs.get["distance"])
             if math.isnan(distance):
                 raise ArithmeticError(f"step {k} produced NaN scores")
             trace.append((k, distance))
-            if made and (own_state or made[-1] == k - 1):
-                delete_path(spark, _step_dir(root, made[-1]))
-                made.pop()
-            made.append(k)
+            if made:
+                delete_path(spark, made.pop())
+            made.append(path)
             new_steps += 1
     finally:
         matrix.release()
-    return RankResult(spark, _step_dir(root, k), k, distance, trace)
-
-
-def _bounded_ids(hot_rows: DataFrame, limit: int = 1_000_000) -> list[int]:
-    """Collect hub ids; they are chosen by a count threshold, so there are at
-    most a few per shuffle partition, and a larger set is refused."""
-    ids = [int(r[0]) for r in hot_rows.select("i").limit(limit + 1).collect()]
-    if len(ids) > limit:
-        raise ValueError("hub set too large to broadcast; raise the hub threshold")
-    return ids
+    return RankResult(spark, path, k, distance, trace)
 
 
 def _check(n_entities: int, max_iter: int) -> None:
@@ -223,7 +219,7 @@ def rank_entities(p: DataFrame, n_entities: int, n_triples: int, hot_rows: DataF
         counts = p.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
         nnz = counts.agg(F.sum("n")).first()[0] or 0
         hot_rows = counts.filter(F.col("n") >= hot_threshold(int(nnz), shuffle_partitions(spark))).select("i")
-    matrix = _SplitMatrix(p, _bounded_ids(hot_rows), scratch_path(spark, "walk-matrix"))
+    matrix = _SplitMatrix(p, hot_rows, scratch_path(spark, "walk-matrix"))
     return _iterate(matrix, n_entities, n_triples, d, epsilon, max_iter, state_dir, stop_after)
 
 
@@ -233,7 +229,7 @@ def rank_walk(f: DataFrame, w: DataFrame, n_entities: int, n_triples: int, hot_r
     """As :func:`rank_entities`, with ``P = F . W`` built split by hub rows."""
     _check(n_entities, max_iter)
     p = transition_matrix(f, w)
-    matrix = _SplitMatrix(p, _bounded_ids(hot_rows), scratch_path(f.sparkSession, "walk-matrix"))
+    matrix = _SplitMatrix(p, hot_rows, scratch_path(f.sparkSession, "walk-matrix"))
     return _iterate(matrix, n_entities, n_triples, d, epsilon, max_iter, state_dir, stop_after)
 
 
@@ -287,8 +283,12 @@ def rank_graph(graph: WalkGraph, d: float = DAMPING, epsilon: float = EPSILON,
     spark = graph.spark
     # A row of P has at most three cells per triple of its term, so the hub
     # rows of P are among the terms of large degree.
+    if not graph.n_entities:
+        path = scratch_path(spark, "no-scores")
+        spark.createDataFrame([], "i long, value double").write.parquet(path)
+        return GraphRanking(graph, RankResult(spark, path, 0, 0.0))
     threshold = hot_threshold(3 * (graph.n_entities + 6 * graph.n_triples), shuffle_partitions(spark))
-    hot = graph.entities.filter(3 * F.col("degree") >= threshold).select(F.col("entity_id").alias("i"))
+    hot = graph.entities.filter(3 * F.col("edges") >= threshold).select(F.col("entity_id").alias("i"))
     result = rank_walk(graph.f(), graph.w(), graph.n_entities, graph.n_triples, hot, d, epsilon,
                        max_iter, state_dir, stop_after)
     return GraphRanking(graph, result)

@@ -20,7 +20,9 @@ from kgrank.session import shuffle_partitions
 
 def coalesce_cells(cells: DataFrame) -> DataFrame:
     """Sum repeated coordinates into one stored cell each (a stored 0.0 stays)."""
-    return cells.groupBy("i", "j").agg(F.sum("value").alias("value"))
+    # Spark's sum starts from 0.0, which would turn a single stored -0.0 into 0.0.
+    return cells.groupBy("i", "j").agg(
+        F.when(F.count(F.lit(1)) == 1, F.first("value")).otherwise(F.sum("value")).alias("value"))
 
 
 def matrix_from_cells(cells: DataFrame, name: str) -> DataFrame:
@@ -81,42 +83,42 @@ def matrix_reciprocal(m: DataFrame) -> DataFrame:
 def matrix_multiply(left: DataFrame, right: DataFrame, salt_hot: bool = True) -> DataFrame:
     """Sparse product ``left . right``; sums that come to zero are kept.
 
-    The join is on ``left.j = right.i``.  A shared index that holds many cells
-    on both sides (a hub) would put all of its products in one task, so when
-    ``salt_hot`` is set those indexes are salted: the left cells of a hot index
-    are spread over several buckets and the right cells of it are copied to
-    each bucket.  Products are summed with a partial (map-side) aggregate.
+    The join is on ``left.j = right.i``.  A shared index with many cells on either
+    side would put all of its products in one task, so when ``salt_hot`` is set the
+    crowded side's cells are spread over several buckets and the other side's cells
+    are copied to each.  Products are summed with a partial (map-side) aggregate.
     """
     l = left.select(F.col("i"), F.col("j").alias("k"), F.col("value").alias("lv"))
     r = right.select(F.col("i").alias("k"), F.col("j"), F.col("value").alias("rv"))
+    keys = ["k"]
     if salt_hot:
-        spark = left.sparkSession
-        parts = shuffle_partitions(spark)
-        counts = l.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        threshold = hot_threshold(int(total), parts)
-        hot = counts.filter(F.col("n") >= threshold)
-        hot_rows = hot.select(
-            "k", F.least(F.lit(parts), F.ceil(F.col("n") / threshold)).cast("int").alias("_salts")
-        ).collect()  # bounded: at most total / threshold indexes
-        if hot_rows:
-            salts = spark.createDataFrame(hot_rows, "k long, _salts int")
-            l = (
-                l.join(F.broadcast(salts), "k", "left")
-                .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                            .otherwise(F.pmod(F.xxhash64("i"), F.col("_salts")).cast("int")))
-                .drop("_salts")
-            )
-            r = (
-                r.join(F.broadcast(salts), "k", "left")
-                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))))
-                .drop("_salts")
-            )
-            return (
-                l.join(r, ["k", "_salt"])
-                .groupBy("i", "j").agg(F.sum(F.col("lv") * F.col("rv")).alias("value"))
-            )
-    return l.join(r, "k").groupBy("i", "j").agg(F.sum(F.col("lv") * F.col("rv")).alias("value"))
+        l_salts, r_salts = _hot_indexes(l, "l_salts"), _hot_indexes(r, "r_salts")
+        salts = F.broadcast(l_salts.join(r_salts, "k", "full"))
+        keys = ["k", "l_salt", "r_salt"]
+        l = l.join(salts, "k", "left").select("i", "k", "lv", _spread("i", "l_salts").alias("l_salt"),
+                                              _copied("r_salts").alias("r_salt"))
+        r = r.join(salts, "k", "left").select("j", "k", "rv", _spread("j", "r_salts").alias("r_salt"),
+                                              _copied("l_salts").alias("l_salt"))
+    return l.join(r, keys).groupBy("i", "j").agg(F.sum(F.col("lv") * F.col("rv")).alias("value"))
+
+
+def _hot_indexes(side: DataFrame, name: str) -> DataFrame:
+    """``(k, name)``: indexes that would overfill a partition, and over how many to spread them.
+
+    At most a few per shuffle partition reach the threshold.
+    """
+    width = shuffle_partitions(side.sparkSession)
+    threshold = hot_threshold(side.count(), width)
+    return side.groupBy("k").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= threshold) \
+        .select("k", F.least(F.lit(width), F.ceil(F.col("n") / threshold)).cast("int").alias(name))
+
+
+def _spread(by: str, salts: str) -> Column:
+    return F.pmod(F.xxhash64(by), F.coalesce(salts, F.lit(1))).cast("int")
+
+
+def _copied(salts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
 
 
 def matrix_multiply_reciprocal(left: DataFrame, right: DataFrame) -> DataFrame:

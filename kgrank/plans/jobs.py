@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from kgrank.operators.dictionary import read_dense_ids
 from kgrank.operators.extract import MODES, above_mean_vector, check_mode
-from kgrank.operators.graph import build_walk_graph
+from kgrank.operators.graph import build_walk_graph, hub_terms
 from kgrank.operators.rank import rank_entities, rank_triples, transition_matrix
 from kgrank.operators.skew import hot_threshold, lookup_join
 from kgrank.operators.sparse import matrix_shape
@@ -94,8 +94,12 @@ def rank_walk_matrices(spark: SparkSession, workdir: str, d: float = 0.85, epsil
     # Hub terms: rows of F (and so of P) long enough to overfill a partition.
     hot_f = per_entity.filter(F.col("n") >= hot_threshold(3 * n_triples, parts)).select("i")
     hot_p = per_entity.filter(3 * F.col("n") >= hot_threshold(n_entities + 6 * n_triples, parts)).select("i")
-    result = rank_entities(transition_matrix(f, w), n_entities, n_triples, hot_p, d, epsilon, max_iter)
-    save_table(result.scores, f"{workdir}/dist/s_n", overwrite)
+    if n_entities:
+        result = rank_entities(transition_matrix(f, w), n_entities, n_triples, hot_p, d, epsilon, max_iter)
+        scores = result.scores
+    else:
+        result, scores = RankReport(0, 0.0), spark.createDataFrame([], "i long, value double")
+    save_table(scores, f"{workdir}/dist/s_n", overwrite)
     s_n = spark.read.parquet(f"{workdir}/dist/s_n")
     save_table(rank_triples(f, s_n, hot_f), f"{workdir}/dist/s_t", overwrite)
     write_report(spark, {"steps": result.steps, "distance": result.distance}, f"{workdir}/dist/report", overwrite)
@@ -121,10 +125,9 @@ def subgraph_from_store(spark: SparkSession, workdir: str, mode: str) -> DataFra
     above_terms = entities.join(above_ids, "entity_id").select("term")
     positions = {"NODES": ["s", "p", "o"], "PREDICATES": ["p"], "NON_PREDICATES": ["s", "o"]}[mode]
     slots = triples.select(F.explode(F.array(*positions)).alias("term"), "triple_id")
-    n_rows = triples.agg(F.sum("cnt")).first()[0] or 0
     # Every hub term is routed to the broadcast side, kept or not, so that no
     # hub's slots are shuffled into one task.
-    hot = entities.filter(F.col("degree") >= hot_threshold(3 * int(n_rows), shuffle_partitions(spark)))
+    hot = hub_terms(entities, triples.count())
     hits = lookup_join(slots, above_terms.select("term"), "term", hot.select("term"), how="left_semi")
     return triples.join(hits.select("triple_id"), "triple_id", "left_semi").select("s", "p", "o")
 

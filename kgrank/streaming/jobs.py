@@ -20,6 +20,7 @@ executors with the number of distinct triples and terms.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kgrank.operators.graph import build_walk_graph
 from kgrank.operators.rank import rank_graph
-from kgrank.session import path_exists, scratch_path
+from kgrank.session import delete_path, list_dirs, path_exists, scratch_path
 from kgrank.sources.ntriples import INVALID, classify_lines, parse_lines
 
 ORIGIN = ["file_name", "line_no", "arrived_at"]
@@ -85,21 +86,31 @@ def read_graph_counts(spark: SparkSession, triples_out: str, terms_out: str) ->
     return spark.createDataFrame([(n_t, n_e)], "n_triples long, n_entities long")
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id:08d}"
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each completely written batch."""
+    found = {}
+    for batch in list_dirs(spark, root):
+        for attempt in list_dirs(spark, f"{root}/{batch}"):
+            if batch.startswith("batch_id=") and path_exists(spark, f"{root}/{batch}/{attempt}/_SUCCESS"):
+                found[int(batch.split("=", 1)[1])] = f"{root}/{batch}/{attempt}"
+    return found
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All completely written batches; what a killed run left half-written is not read."""
+    paths = list(_committed(spark, root).values())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write ``df`` as batch ``batch_id`` of ``root`` unless already committed.
 
-    A write cut short leaves only hidden temporary files, so the retry appends
-    to the same folder.  Returns True when it wrote.
+    Each attempt has a folder of its own and counts once its write is complete,
+    so a retry never adds to what an earlier attempt left.  Returns True when it wrote.
     """
-    target = _batch_dir(root, batch_id)
-    spark = df.sparkSession
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    if batch_id in _committed(df.sparkSession, root):
         return False
-    df.write.mode("append" if path_exists(spark, target) else "errorifexists").parquet(target)
+    df.write.parquet(f"{root}/batch_id={batch_id:08d}/attempt={uuid.uuid4().hex[:12]}")
     return True
 
 
@@ -124,7 +135,7 @@ def running_term_degrees(lines: DataFrame, out: str, checkpoint: str,
 
 
 def read_term_degrees(spark: SparkSession, out: str) -> DataFrame:
-    updates = spark.read.parquet(out)
+    updates = read_batches(spark, out, "term string, degree long")
     return updates.groupBy("term").agg(F.max("degree").alias("degree"))
 
 
@@ -142,11 +153,15 @@ def rerank_on_arrival(lines: DataFrame, graph_out: str, scores_out: str, checkpo
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch_once(batch.select("s", "p", "o"), graph_out, batch_id)
-        if path_exists(spark, f"{_batch_dir(scores_out, batch_id)}/_SUCCESS"):
+        if batch_id in _committed(spark, scores_out):
+            return
+        seen = read_batches(spark, graph_out, "s string, p string, o string")
+        if rank_graph_fn:
+            write_batch_once(rank_graph_fn(seen), scores_out, batch_id)
             return
-        seen = spark.read.parquet(graph_out).select("s", "p", "o")
-        scores = (rank_graph_fn or rank_terms)(seen)
-        write_batch_once(scores, scores_out, batch_id)
+        encoded = scratch_path(spark, "rerank")
+        write_batch_once(rank_graph(build_walk_graph(seen, encoded)).term_scores(), scores_out, batch_id)
+        delete_path(spark, encoded)
 
     writer = parsed_lines(lines).writeStream.option("checkpointLocation", f"{checkpoint}/stream") \
         .foreachBatch(refresh)
@@ -154,14 +169,8 @@ def rerank_on_arrival(lines: DataFrame, graph_out: str, scores_out: str, checkpo
     return writer.start()
 
 
-def rank_terms(triples: DataFrame) -> DataFrame:
-    """Exact walk scores ``(term, score)`` of a bag of triples."""
-    ranking = rank_graph(build_walk_graph(triples, scratch_path(triples.sparkSession, "rerank")))
-    return ranking.term_scores()
-
-
 def read_latest_scores(spark: SparkSession, scores_out: str) -> DataFrame:
     """``(term, score)`` of the newest committed batch."""
-    scores = spark.read.parquet(scores_out)
-    latest = scores.agg(F.max("batch_id")).first()[0]
-    return scores.filter(F.col("batch_id") == latest).select("term", "score")
+    done = _committed(spark, scores_out)
+    schema = "term string, score double"
+    return spark.read.schema(schema).parquet(done[max(done)]) if done else spark.createDataFrame([], schema)

@@ -31,16 +31,3 @@ def data_dir():
 @pytest.fixture()
 def tmp_folder():
     return tempfile.mkdtemp(prefix="kgrank-test-")
-
-
-def iri(x):
-    return f"<urn:{x}>"
-
-
-def graph_rows(spec):
-    """Rows from a compact spelling: 'apb' is <urn:a> <urn:p> <urn:b>."""
-    return [(iri(t[0]), iri(t[1]), iri(t[2])) for t in spec.split()]
-
-
-def short(row):
-    return "".join(term[5] for term in row)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import graph_rows, short
+from small_graphs import graph_rows, short
 from kgrank.plans import jobs
 from kgrank.sources import ntriples
 from kgrank.sources.storage import read_report

@@ -42,7 +42,14 @@ def _uchar(s, i):
     digits = s[i + 2:i + 2 + n]
     if len(digits) != n or any(c not in HEX for c in digits):
         raise ValueError("bad escape")
-    return chr(int(digits, 16)), i + 2 + n
+    code, i = int(digits, 16), i + 2 + n
+    if 0xD800 <= code < 0xDC00 and n == 4 and s.startswith("\\u", i):
+        low = int(s[i + 2:i + 6], 16)
+        if 0xDC00 <= low < 0xE000:
+            return chr(0x10000 + ((code - 0xD800) << 10) + low - 0xDC00), i + 6
+    if 0xD800 <= code < 0xE000 or code > 0x10FFFF:
+        raise ValueError("no character")
+    return chr(code), i
 
 
 def _iri(s, i):
@@ -53,6 +60,8 @@ def _iri(s, i):
             if j + 1 >= len(s) or s[j + 1] not in "uU":
                 raise ValueError("bad IRI escape")
             ch, j = _uchar(s, j)
+            if ch in IRI_BANNED:
+                raise ValueError("bad IRI char")
             out.append(ch)
             continue
         if s[j] in IRI_BANNED:
@@ -69,10 +78,22 @@ def _iri(s, i):
     return "<" + iri + ">", j + 1
 
 
+LABEL_START = [(0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x2FF), (0x370, 0x37D), (0x37F, 0x1FFF), (0x200C, 0x200D),
+               (0x2070, 0x218F), (0x2C00, 0x2FEF), (0x3001, 0xD7FF), (0xF900, 0xFDCF), (0xFDF0, 0xFFFD),
+               (0x10000, 0xEFFFF)]
+LABEL_REST = [(0xB7, 0xB7), (0x300, 0x36F), (0x203F, 0x2040)]
+
+
+def _label_char(c, first):
+    if c.isascii():
+        return c.isalnum() or c in "_:" or (not first and c in "-.")
+    return any(a <= ord(c) <= b for a, b in LABEL_START + ([] if first else LABEL_REST))
+
+
 def _bnode(s, i):
     assert s.startswith("_:", i)
     j = i + 2
-    while j < len(s) and (s[j].isalnum() or s[j] in "_-.\u00b7" or ord(s[j]) >= 0xC0):
+    while j < len(s) and _label_char(s[j], j == i + 2):
         j += 1
     while j > i + 2 and s[j - 1] == ".":
         j -= 1
@@ -261,3 +282,26 @@ def test_long_literal_parses(spark):
     line = f'<urn:a> <urn:p> "{text}" .'
     got = ntriples.parse_lines(lines_df(spark, [line])).select(F.length("o")).first()[0]
     assert got == len(text) + 2
+
+
+STRICT = [
+    # (line, canonical triple or None when the line is invalid)
+    ('<urn:a> <urn:p> "\\uD800" .', None),
+    ('<urn:a> <urn:p> "\\U00110000" .', None),
+    ('<urn:a> <urn:p> "\\uD83D\\uDE00" .', ("<urn:a>", "<urn:p>", '"\U0001F600"')),
+    ("<urn:a> <urn:p> <urn:b> .\r", None),
+    ("<urn:a> <urn:p> <urn:b> .\u2028", None),
+    ("junk\njunk\njunk", None),
+    ("_:a:b <urn:p> <urn:b> .", ("_:a:b", "<urn:p>", "<urn:b>")),
+    ("_:a\u00d7b <urn:p> <urn:b> .", None),
+    ("<urn:a> <urn:p> <urn:\\u0020b> .", None),
+    ("<urn:a> <urn:p> <urn:\\u00e9> .", ("<urn:a>", "<urn:p>", "<urn:\u00e9>")),
+]
+
+
+def test_strict_grammar(spark):
+    df = spark.createDataFrame([(line,) for line, _ in STRICT], "line string")
+    got = {tuple(r) for r in ntriples.parse_lines(df, skip_invalid=True).collect()}
+    assert got == {triple for _, triple in STRICT if triple}
+    bad = {r.line for r in ntriples.quarantine_invalid_lines(df).collect()}
+    assert bad == {line for line, triple in STRICT if not triple}

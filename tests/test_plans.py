@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from kgrank.operators import extract, graph, rank
 from kgrank.session import scratch_path
 
@@ -22,10 +24,13 @@ def test_walk_step_joins_without_exchanging_the_matrix(spark):
     rows = [(f"<urn:s{k % 50}>", f"<urn:p{k % 4}>", f"<urn:o{k % 40}>") for k in range(500)]
     df = spark.createDataFrame(rows, "s string, p string, o string")
     g = graph.build_walk_graph(df, scratch_path(spark, "plan"))
-    hot = [r.entity_id for r in g.entities.filter("degree > 100").collect()]
-    assert hot
+    hot = g.entities.filter("degree > 100").select(F.col("entity_id").alias("i"))
+    assert hot.count()
     m = rank._SplitMatrix(rank.transition_matrix(g.f(), g.w()), hot, scratch_path(spark, "plan-matrix"))
-    s = m.save_bucketed(rank.initial_scores(spark, g.n_entities, g.n_triples), m.root + "/s0", "s")
+    files = [f for f in m.cold.inputFiles() if "part-" in f]
+    assert len(files) <= m.buckets  # one file a bucket, however many tasks wrote
+    start = rank.initial_scores(spark, g.n_entities, g.n_triples).repartition(m.buckets, "i")
+    s = m.save_bucketed(start, m.root + "/s0", "s")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         step = m.step(s, 0.85, g.n_entities)

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kgrank.operators import graph
+from kgrank.operators.graph import build_walk_graph
+from kgrank.operators.rank import rank_graph
+from kgrank.session import scratch_path
 from kgrank.sources import ntriples
 from kgrank.streaming import jobs
 
@@ -73,6 +76,22 @@ def test_counts_and_degrees_match_batch_results(spark, paths):
     assert got == want
 
 
+def batch_scores(spark, triples):
+    return rank_graph(build_walk_graph(triples, scratch_path(spark, "batch"))).term_scores()
+
+
+def test_half_written_batch_is_not_counted(spark, paths):
+    one = spark.createDataFrame([("<urn:a>", 2)], "term string, degree long")
+    # A killed run left part of batch 0, without its success mark.
+    one.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{paths['out']}/batch_id=00000000/attempt=left")
+    assert jobs.read_term_degrees(spark, paths["out"]).count() == 0
+    assert jobs.write_batch_once(one, paths["out"], 0)
+    assert not jobs.write_batch_once(one, paths["out"], 0)
+    assert [tuple(r) for r in jobs.read_batches(spark, paths["out"], "term string, degree long").collect()] \
+        == [("<urn:a>", 2)]
+
+
 def test_rerank_covers_every_term_seen(spark, paths):
     land(spark, paths["landing"], 0, LINES[:4])
     run(jobs.rerank_on_arrival(stream(spark, paths["landing"]), paths["t"], paths["out"], paths["cp"]))
@@ -81,6 +100,6 @@ def test_rerank_covers_every_term_seen(spark, paths):
     land(spark, paths["landing"], 1, LINES[4:])
     run(jobs.rerank_on_arrival(stream(spark, paths["landing"]), paths["t"], paths["out"], paths["cp"]))
     final = {r.term: r.score for r in jobs.read_latest_scores(spark, paths["out"]).collect()}
-    batch = {r.term: r.score for r in jobs.rank_terms(expected_triples(spark)).collect()}
+    batch = {r.term: r.score for r in batch_scores(spark, expected_triples(spark)).collect()}
     assert final == pytest.approx(batch, rel=1e-12)
     assert spark.read.parquet(paths["out"]).select(F.max("batch_id")).first()[0] >= 1

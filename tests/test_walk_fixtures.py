@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import graph_rows, iri, short
+from small_graphs import graph_rows, iri, short
 from kgrank.operators import extract, graph, rank
 from kgrank.session import scratch_path
 
