@@ -144,8 +144,9 @@ def templates(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     classes = stored.filter(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages") \
         .agg(F.count(F.lit(1)).alias("tokens")).join(sizes, "host") \
-        .filter("tokens > 1 and 2 * pages >= all_pages").select("host", "vector", "pages")
-    valid = stored.join(classes, ["host", "vector", "pages"])
+        .filter("2 * pages >= all_pages").select("host", "vector", "pages", "tokens")
+    # A text alone in its class may be there by chance; an element may not.
+    valid = stored.join(classes, ["host", "vector", "pages"]).filter("tokens > 1 or parent is null")
     elements = valid.filter("parent is null").select("host", F.col("token").alias("parent"))
     # At most twice as many texts as a page has on average are on half of the pages.
     return valid.join(elements, ["host", "parent"]).groupBy("host").agg(F.collect_set("token").alias("fixed"))

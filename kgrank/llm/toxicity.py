@@ -28,6 +28,8 @@ GRAMS = (3, 4, 5)
 PASSAGE_WORDS = 6
 #: Labelled rows of each class that the model is fitted on, about.
 SAMPLE_ROWS = 1500
+#: A missed toxic document counts as much as this many clean ones that are rejected.
+MISS_COST = 3
 
 _STEP = np.uint32(0x01000193)
 _CODES = np.arange(256, dtype=np.uint32) * np.uint32(2654435761) + np.uint32(97)
@@ -81,7 +83,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5, steps: int = 25, s
     """Train embeddings and softmax together by adaptive gradient steps.
 
     Round 0 gives every passage its document's label; later rounds give it to
-    the two passages that score highest so far.
+    a toxic document's highest-scoring passage, and to a few of a clean one's.
     """
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (1 << BUCKETS_LOG2, DIMENSIONS)).astype(np.float32)
@@ -96,7 +98,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5, steps: int = 25, s
                 if model is None:
                     picked = rng.permutation(len(starts))[:6]
                 else:
-                    picked = np.argsort(-model.passage_odds(buckets, counts, starts))[:2 if y else 3]
+                    picked = np.argsort(-model.passage_odds(buckets, counts, starts))[:1 if y else 3]
                 ends = np.append(starts, buckets.shape[1])
                 for k in picked:
                     span = slice(ends[k], ends[k + 1])
@@ -140,7 +142,8 @@ def learn(docs: DataFrame, labels: DataFrame, learnable: Column | None = None,
         .filter("_text is not null").select("_text", "toxic").toPandas()
     model = fit(sample["_text"].tolist(), sample["toxic"].to_numpy(int))
     # Both classes weigh the same in the fit; shift the odds to how common toxic rows are.
-    model.bias += float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
+    odds = MISS_COST * (counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)
+    model.bias += float(np.log(min(odds, 1.0)))
     return model
 
 
