@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgrank.session import scratch_path
+from kgrank.operators.skew import hot_threshold, lookup_join
+from kgrank.session import scratch_path, shuffle_partitions
 
 #: A class counts when it has this many pages at least, and half of the host's.
 LEAST_PAGES = 3
@@ -134,7 +135,7 @@ def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, fixed)``: the fixed texts of each host's template, from ``(host, page, html)``."""
+    """``(host, all_pages, fixed)``: each host's fixed texts, if any, from ``(host, page, html)``."""
     spark = pages.sparkSession
     path = scratch_path(spark, "page-tokens")
     tokens = pages.mapInArrow(_token_rows, "host string, page long, token string, parent string, times long")
@@ -149,7 +150,9 @@ def templates(pages: DataFrame) -> DataFrame:
     valid = stored.join(classes, ["host", "vector", "pages"]).filter("tokens > 1 or parent is null")
     elements = valid.filter("parent is null").select("host", F.col("token").alias("parent"))
     # At most twice as many texts as a page has on average are on half of the pages.
-    return valid.join(elements, ["host", "parent"]).groupBy("host").agg(F.collect_set("token").alias("fixed"))
+    texts = valid.join(elements, ["host", "parent"]).groupBy("host").agg(F.collect_set("token").alias("fixed"))
+    sizes.join(texts, "host", "left").write.parquet(f"{path}-templates")
+    return spark.read.parquet(f"{path}-templates")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,5 +169,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     sited = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
     fixed = templates(sited.select("host", F.col("page_id").alias("page"), "html"))
-    return sited.join(fixed, "host", "left").select("page_id", "url", "html", "fixed") \
+    # A host with very many pages gets its template by broadcast, so its pages stay where they are.
+    total = fixed.agg(F.sum("all_pages")).first()[0] or 0
+    large = fixed.filter(F.col("all_pages") >= hot_threshold(total, shuffle_partitions(pages.sparkSession)))
+    return lookup_join(sited, fixed, "host", large.select("host")).select("page_id", "url", "html", "fixed") \
         .mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
