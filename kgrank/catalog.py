@@ -132,7 +132,7 @@ def heavy_hitter_terms(spark: SparkSession, folder: str) -> DataFrame:
 def entity_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """``P = F . W`` with both ends decoded to terms."""
     g = _graph(spark, folder)
-    p = rank.transition_matrix(g.f(), g.w())
+    p = rank.walk_matrix(g.incidence)
     names = g.entities.select(F.col("entity_id").alias("i"), F.col("term").alias("from_term"))
     hot = g.hot_entities().select(F.col("entity_id").alias("i"))
     with_from = lookup_join(p, names, "i", hot)
@@ -231,11 +231,13 @@ def subgraph_all_modes(spark: SparkSession, folder: str) -> DataFrame:
     """The four subgraphs of one ranking, each also written as N-Triples."""
     ranking = _ranked(spark, folder)
     out = scratch_path(spark, "subgraphs")
-    for mode in extract.MODES:
-        ntriples.write_ntriples(extract.filter_subgraph(ranking, mode), f"{out}/{mode.lower()}")
+    storage.save_table(extract.subgraph_all_modes(ranking), f"{out}/table")
     # Terms of this graph compare as exact strings, so the result is the
-    # computed subgraphs rather than a canonicalising re-read of the files.
-    return extract.subgraph_all_modes(ranking)
+    # stored table rather than a canonicalising re-read of the text files.
+    found = storage.load_table(spark, f"{out}/table")
+    for mode in extract.MODES:
+        ntriples.write_ntriples(found.filter(F.col("mode") == mode).select("s", "p", "o"), f"{out}/{mode.lower()}")
+    return found
 
 
 def top_ranked_entities(spark: SparkSession, folder: str) -> DataFrame:

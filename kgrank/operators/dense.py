@@ -8,7 +8,7 @@ run inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.operators.sparse import coalesce_cells
@@ -43,14 +43,16 @@ def entries_to_dense(cells: DataFrame, width: int | None = None) -> DataFrame:
         raise ValueError("width must not be negative")
     if merged.filter((F.col("j") >= width) | (F.col("j") < 0)).limit(1).count():
         raise ValueError(f"a stored column index is outside width {width}")
-    grouped = merged.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_cells"))
-    return grouped.select(
-        "i",
-        F.transform(
-            F.sequence(F.lit(0).cast("long"), F.lit(width - 1).cast("long")),
-            lambda k: F.coalesce(F.element_at("_cells", k), F.lit(0.0)),
-        ).alias("values") if width > 0 else F.array().cast("array<double>").alias("values"),
-    )
+    grouped = merged.groupBy("i").agg(F.array_sort(F.collect_list(F.struct("j", "value"))).alias("_cells"))
+
+    def zeros(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), (before - after - 1).cast("int"))
+
+    # Each cell brings the zeros between it and the cell before it.
+    filled = F.flatten(F.transform("_cells", lambda cell, k: F.concat(
+        zeros(F.coalesce(F.get("_cells", k - 1)["j"], F.lit(-1)), cell["j"]), F.array(cell["value"]))))
+    rest = zeros(F.element_at("_cells", -1)["j"], F.lit(width))
+    return grouped.select("i", F.concat(filled, rest).alias("values"))
 
 
 def check_rectangular(rows: DataFrame) -> int:

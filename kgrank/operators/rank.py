@@ -47,6 +47,18 @@ def transition_matrix(f: DataFrame, w: DataFrame) -> DataFrame:
     return matrix_multiply(f, w, salt_hot=False)
 
 
+def walk_matrix(edges: DataFrame) -> DataFrame:
+    """``P`` from a graph's edges ``(triple_id, entity_id, w, f)``, which hold F and W side by side.
+
+    The edges of a triple, three at most, are brought together once and paired
+    within its row, so they are neither joined to themselves nor shuffled twice.
+    """
+    cells = edges.groupBy("triple_id").agg(F.collect_list(F.struct("entity_id", "w", "f")).alias("to"))
+    pairs = cells.select(F.explode("to").alias("a"), "to").select("a", F.explode("to").alias("b"))
+    return pairs.groupBy(F.col("a.entity_id").alias("i"), F.col("b.entity_id").alias("j")) \
+        .agg(F.sum(F.col("a.f") * F.col("b.w")).alias("value"))
+
+
 def initial_value(n_entities: int, n_triples: int) -> float:
     return n_triples / (n_entities * (n_triples + n_entities))
 
@@ -223,16 +235,6 @@ def rank_entities(p: DataFrame, n_entities: int, n_triples: int, hot_rows: DataF
     return _iterate(matrix, n_entities, n_triples, d, epsilon, max_iter, state_dir, stop_after)
 
 
-def rank_walk(f: DataFrame, w: DataFrame, n_entities: int, n_triples: int, hot_rows: DataFrame,
-              d: float = DAMPING, epsilon: float = EPSILON, max_iter: int = MAX_ITER,
-              state_dir: str | None = None, stop_after: int | None = None) -> RankResult:
-    """As :func:`rank_entities`, with ``P = F . W`` built split by hub rows."""
-    _check(n_entities, max_iter)
-    p = transition_matrix(f, w)
-    matrix = _SplitMatrix(p, hot_rows, scratch_path(f.sparkSession, "walk-matrix"))
-    return _iterate(matrix, n_entities, n_triples, d, epsilon, max_iter, state_dir, stop_after)
-
-
 def rank_triples(f: DataFrame, entity_scores: DataFrame, hot_entities: DataFrame | None = None) -> DataFrame:
     """``S_T = F^T . S_N`` as ``(i, value)`` over triple ids.
 
@@ -252,13 +254,19 @@ class GraphRanking:
 
     graph: WalkGraph
     result: RankResult
+    _triple_path: str | None = field(default=None, repr=False)
 
     @property
     def entity_scores(self) -> DataFrame:
         return self.result.scores
 
     def triple_scores(self) -> DataFrame:
-        return rank_triples(self.graph.f(), self.result.scores, self._hot())
+        """``S_T`` as ``(i, value)``; computed and stored at the first call."""
+        if self._triple_path is None:
+            path = scratch_path(self.graph.spark, "triple-scores")
+            rank_triples(self.graph.f(), self.result.scores, self._hot()).write.parquet(path)
+            self._triple_path = path
+        return self.graph.spark.read.parquet(self._triple_path)
 
     def _hot(self) -> DataFrame:
         return self.graph.hot_entities().withColumnRenamed("entity_id", "i")
@@ -289,6 +297,6 @@ def rank_graph(graph: WalkGraph, d: float = DAMPING, epsilon: float = EPSILON,
         return GraphRanking(graph, RankResult(spark, path, 0, 0.0))
     threshold = hot_threshold(3 * (graph.n_entities + 6 * graph.n_triples), shuffle_partitions(spark))
     hot = graph.entities.filter(3 * F.col("edges") >= threshold).select(F.col("entity_id").alias("i"))
-    result = rank_walk(graph.f(), graph.w(), graph.n_entities, graph.n_triples, hot, d, epsilon,
-                       max_iter, state_dir, stop_after)
+    result = rank_entities(walk_matrix(graph.incidence), graph.n_entities, graph.n_triples, hot, d, epsilon,
+                           max_iter, state_dir, stop_after)
     return GraphRanking(graph, result)

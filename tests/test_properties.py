@@ -126,7 +126,7 @@ def test_walk_with_forced_hub_rows_matches_model(spark):
     g = graph.build_walk_graph(df, scratch_path(spark, "forced-hubs"))
     hubs = g.entities.filter(F.col("degree") >= 20).select(F.col("entity_id").alias("i"))
     assert hubs.count() >= 2
-    r = rank.rank_walk(g.f(), g.w(), g.n_entities, g.n_triples, hubs)
+    r = rank.rank_entities(rank.walk_matrix(g.incidence), g.n_entities, g.n_triples, hubs)
     ent, _, steps = numpy_walk(rows)
     assert r.steps == steps
     names = {x.entity_id: x.term for x in g.entities.collect()}
