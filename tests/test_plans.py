@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from kgrank.operators import extract, graph, rank
@@ -43,6 +44,16 @@ def test_walk_step_joins_without_exchanging_the_matrix(spark):
     assert "Bucketed: true" in text
 
 
+def test_walk_matrix_pairs_edges_without_a_join(spark):
+    rows = [(f"<urn:s{k % 9}>", "<urn:p>", f"<urn:s{k % 4}>") for k in range(40)]
+    g = graph.build_walk_graph(spark.createDataFrame(rows, "s string, p string, o string"), scratch_path(spark, "pairs"))
+    p = rank.walk_matrix(g.incidence)
+    text = plan_text(p)
+    assert "Join" not in text and text.count("Exchange hashpartitioning") == 2
+    want = {(r.i, r.j): r.value for r in rank.transition_matrix(g.f(), g.w()).collect()}
+    assert {(r.i, r.j): r.value for r in p.collect()} == pytest.approx(want, rel=1e-12)
+
+
 def test_no_cartesian_product_in_extraction(spark):
     rows = [(f"<urn:s{k % 9}>", "<urn:p>", f"<urn:o{k % 4}>") for k in range(40)]
     df = spark.createDataFrame(rows, "s string, p string, o string")
