@@ -190,10 +190,12 @@ def convert(arc_files: DataFrame, folder: str, least_bytes: int = 100) -> DataFr
     Payloads of ``least_bytes`` or more that occur again become revisits.
     """
     spark = arc_files.sparkSession
-    path = scratch_path(spark, "arc-records")
-    arc_files.select("content").mapInArrow(_arc_rows, RECORDS).write.parquet(path)
-    records = spark.read.parquet(path)
-    large = records.filter((F.col("payload_bytes") >= least_bytes) & F.col("key").isNotNull())
+    path = scratch_path(spark, "arc-index")
+    # Only the index is stored; the payloads are parsed again when they are written.
+    records = arc_files.select("content").mapInArrow(_arc_rows, RECORDS)
+    records.select("key", "url", "date", "payload_bytes", "digest").write.parquet(path)
+    index = spark.read.parquet(path)
+    large = index.filter((F.col("payload_bytes") >= least_bytes) & F.col("key").isNotNull())
     firsts = large.groupBy("digest").agg(F.min(F.struct("key", "url", "date")).alias("first"),
                                          F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first")
     again = large.select("key", "digest").join(firsts, "digest").filter("key > first.key") \
