@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.operators import components, dense, extract, graph, rank, sketch, sparse
+from kgrank.operators import components, dense, entities, extract, graph, rank, sketch, sparse
 from kgrank.operators.dictionary import read_dense_ids, write_dense_ids
 from kgrank.operators.skew import lookup_join
 from kgrank.session import scratch_path
-from kgrank.sources import ntriples, storage
+from kgrank.sources import linked_tables, ntriples, storage
 
 
 # ---------------------------------------------------------------- inputs
@@ -258,6 +258,40 @@ def graph_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.graph_components(_ranked(spark, folder))
 
 
+# ---------------------------------------------------------------- entities
+
+def entity_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which entities each word describes, with their scores; stored for searches."""
+    return entities.search_index(_ranked(spark, folder), scratch_path(spark, "search-index"))
+
+
+def entity_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subject's five most important triples."""
+    return entities.summaries(_ranked(spark, folder))
+
+
+def merge_same_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph with one name for each entity that has several."""
+    return entities.merge_same(_triples(spark, folder), scratch_path(spark, "entity-names"),
+                               "<http://vocab.example.org/kg#sameAs>")
+
+
+def rank_linked_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of business records by how they refer to each other."""
+    def link(file: str, table: str, key: str, **refers: str):
+        return spark.read.parquet(f"{folder}/{file}.parquet"), table, key, refers
+
+    triples = linked_tables.foreign_key_triples([
+        link("nation", "nation", "n_nationkey", n_regionkey="region"),
+        link("customer", "customer", "c_custkey", c_nationkey="nation"),
+        link("supplier", "supplier", "s_suppkey", s_nationkey="nation"),
+        link("orders", "orders", "o_orderkey", o_custkey="customer"),
+        link("lineitem", "orders", "l_orderkey", l_partkey="part", l_suppkey="supplier"),
+    ])
+    encoded = graph.build_walk_graph(triples, scratch_path(spark, "record-graph"))
+    return linked_tables.record_scores(rank.rank_graph(encoded).term_scores())
+
+
 # ---------------------------------------------------------------- N-Triples text
 
 def read_ntriples(spark: SparkSession, folder: str) -> DataFrame:

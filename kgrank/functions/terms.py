@@ -113,6 +113,17 @@ def _canonical_iri(iri: Column) -> Column:
     return F.when(F.instr(iri, "\\") > 0, _unescape(iri)).otherwise(iri)
 
 
+def _last_quote(raw: Column) -> Column:
+    """1-based position of the quote that ends a literal's string."""
+    return F.length(raw) - F.locate('"', F.reverse(raw)) + 1
+
+
+def literal_text(raw: Column) -> Column:
+    """The text of a valid literal: escapes decoded, without language tag or datatype."""
+    body = F.substring(raw, F.lit(2), _last_quote(raw) - 2)
+    return F.when(F.instr(body, "\\") > 0, _unescape(body)).otherwise(body)
+
+
 def canonical_term(raw: Column) -> Column:
     """Canonical N-Triples spelling of a validated raw term.
 
@@ -121,7 +132,7 @@ def canonical_term(raw: Column) -> Column:
     datatype ``xsd:string`` dropped (RDF 1.1 makes it the plain literal).
     """
     is_literal = raw.startswith('"')
-    close = F.length(raw) - F.locate('"', F.reverse(raw)) + 1  # 1-based last quote
+    close = _last_quote(raw)
     body = F.substring(raw, F.lit(2), close - 2)
     suffix = F.substring(raw, close + 1, F.length(raw))
     dtype = F.when(suffix.startswith("^^"), _canonical_iri(F.substring(suffix, 3, F.length(suffix))))

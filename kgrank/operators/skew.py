@@ -57,3 +57,20 @@ def lookup_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame | No
     cold_lookup = lookup.join(hot_keys_b, key, "left_anti")
     cold_part = cold_big.join(cold_lookup, key, how)
     return hot_part.unionByName(cold_part)
+
+
+def lookup_or_null(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """All rows of ``big`` with the columns of their ``lookup`` row, or nulls (at most one row per key).
+
+    Rows with a hub key take their values from a broadcast copy.  In the shuffle join
+    that follows they carry a salt that matches nothing, which spreads them evenly, so
+    ``big`` is read once however many such joins follow each other.
+    """
+    values = [c for c in lookup.columns if c != key]
+    hubs = F.broadcast(hot.select(key).distinct())
+    of_hubs = F.broadcast(hubs.join(lookup, key, "left").select(
+        key, F.lit(True).alias("_hub"), *(F.col(c).alias(f"_hub_{c}") for c in values)))
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(1 << 20)) + 1
+    salted = big.join(of_hubs, key, "left").withColumn("_salt", F.when(F.col("_hub"), spread).otherwise(0))
+    return salted.join(lookup.withColumn("_salt", F.lit(0).cast("long")), [key, "_salt"], "left").select(
+        *(F.col(c) for c in big.columns), *(F.coalesce(f"_hub_{c}", c).alias(c) for c in values))

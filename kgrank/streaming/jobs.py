@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -174,3 +174,29 @@ def read_latest_scores(spark: SparkSession, scores_out: str) -> DataFrame:
     done = _committed(spark, scores_out)
     schema = "term string, score double"
     return spark.read.schema(schema).parquet(done[max(done)]) if done else spark.createDataFrame([], schema)
+
+
+def _newest(lines: DataFrame) -> DataFrame:
+    """The latest version of each line, or several if they arrived together; no time is the earliest."""
+    age = F.rank().over(Window.partitionBy("file_name", "line_no").orderBy(F.desc_nulls_last("arrived_at")))
+    return lines.distinct().withColumn("_age", age).filter("_age = 1").drop("_age")
+
+
+def current_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the newest version of every line while files land again or late.
+
+    Each batch adds its own newest versions to ``out``, so it costs as much as what
+    arrived; :func:`read_current_graph` settles which of them are current.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(_newest(batch), out, batch_id)
+
+    writer = lines.select(*ORIGIN, "line").writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_current_graph(spark: SparkSession, out: str) -> DataFrame:
+    """``(file_name, line_no, arrived_at, s, p, o)`` of the current lines that are valid triples."""
+    stored = read_batches(spark, out, "file_name string, line_no long, arrived_at timestamp, line string")
+    return parse_lines(_newest(stored), "line", skip_invalid=True, keep=ORIGIN).distinct()
