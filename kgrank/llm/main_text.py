@@ -9,10 +9,11 @@ header, footer, sidebar, notice, advert, form or comment; where a page has an ar
 element, only slots inside it count, and all their text does.
 
 An occurrence vector is compared through a hash combined over the pages, so a host
-with very many pages is counted by partial aggregates and never gathered.
+with very many pages is counted by partial aggregates and never gathered.  Pages of a
+host with the same slots are copies and count once, or their text would look fixed.
 
 Defined results: null and empty pages have an empty text.  Pages of hosts with fewer
-than three pages have no fixed texts to remove.  A null url is a host of its own.
+than three different pages have no fixed texts to remove.  A null url is a host of its own.
 Repeated rows are extracted each.
 """
 
@@ -22,6 +23,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,52 +107,65 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
     yield from closed()
 
 
-def main_text(page: str | None, fixed: set[str]) -> str:
-    """The page's slots that are main text; ``fixed`` holds the template's texts outside articles."""
+def _key(path: str, text: str | None = None) -> int:
+    """A token of the template: an element by its path, or a text in it."""
+    name = path if text is None else f"{path}\n{text}"
+    return int.from_bytes(blake2b(name.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+#: The page as a whole, an element that every page has once.
+_PAGE = _key("")
+
+
+def main_text(page: str | None, fixed: set[int]) -> str:
+    """The page's slots that are main text; ``fixed`` holds the keys of the template's texts."""
     found = list(blocks(page))
     if any(inside and not aside for _, _, inside, aside in found):
         return " ".join(text for _, text, inside, aside in found if inside and not aside)
-    return " ".join(text for path, text, _, aside in found if not aside and f"{path}\n{text}" not in fixed)
+    return " ".join(text for path, text, _, aside in found if not aside and _key(path, text) not in fixed)
 
 
 def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Element paths, and texts outside articles, with how often the page has each."""
+    """Elements and texts outside boilerplate, with how often the page has each."""
     for batch in batches:
         host, page, token, parent, times = [], [], [], [], []
-        for h, p, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            seen: Counter = Counter()
+        for h, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            seen, whole = Counter({(_PAGE, None): 1}), blake2b(digest_size=8)
             for path, text, inside, aside in blocks(source):
-                seen[path, None] += 1
-                if not inside and not aside:
-                    seen[f"{path}\n{text}", path] += 1
-            for (name, above), n in seen.items():
-                host.append(h)
-                page.append(p)
-                token.append(name)
-                parent.append(above)
-                times.append(n)
+                if not aside:
+                    above, own = _key(path), _key(path, text)
+                    seen[above, None] += 1
+                    if not inside:
+                        seen[own, above] += 1
+                    whole.update(own.to_bytes(8, "big", signed=True))
+            host += [h] * len(seen)
+            page += [int.from_bytes(whole.digest(), "big", signed=True)] * len(seen)
+            token += [name for name, _ in seen]
+            parent += [above for _, above in seen]
+            times += seen.values()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(host, pa.string()), pa.array(page, pa.int64()), pa.array(token, pa.string()),
-             pa.array(parent, pa.string()), pa.array(times, pa.int64())], ["host", "page", "token", "parent", "times"])
+            [pa.array(host, pa.string()), *(pa.array(x, pa.int64()) for x in (page, token, parent, times))],
+            ["host", "page", "token", "parent", "times"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, all_pages, fixed)``: each host's fixed texts, if any, from ``(host, page, html)``."""
+    """``(host, all_pages, fixed)``: each host's rows and the keys of its fixed texts, if any, from ``(host, html)``."""
     spark = pages.sparkSession
     path = scratch_path(spark, "page-tokens")
-    tokens = pages.mapInArrow(_token_rows, "host string, page long, token string, parent string, times long")
-    tokens.groupBy("host", "token", "parent").agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector")).write.parquet(path)
+    tokens = pages.mapInArrow(_token_rows, "host string, page long, token long, parent long, times long")
+    tokens.distinct().groupBy("host", "token", "parent").agg(
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector")) \
+        .filter(F.col("pages") >= LEAST_PAGES).write.parquet(path)
     stored = spark.read.parquet(path)
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    classes = stored.filter(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages") \
-        .agg(F.count(F.lit(1)).alias("tokens")).join(sizes, "host") \
-        .filter("2 * pages >= all_pages").select("host", "vector", "pages", "tokens")
+    different = stored.filter(F.col("token") == _PAGE).select("host", F.col("pages").alias("different"))
+    classes = stored.groupBy("host", "vector", "pages").agg(F.count(F.lit(1)).alias("tokens")).join(different, "host") \
+        .filter("2 * pages >= different").select("host", "vector", "pages", "tokens")
     # A text alone in its class may be there by chance; an element may not.
     valid = stored.join(classes, ["host", "vector", "pages"]).filter("tokens > 1 or parent is null")
     elements = valid.filter("parent is null").select("host", F.col("token").alias("parent"))
     # At most twice as many texts as a page has on average are on half of the pages.
     texts = valid.join(elements, ["host", "parent"]).groupBy("host").agg(F.collect_set("token").alias("fixed"))
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     sizes.join(texts, "host", "left").write.parquet(f"{path}-templates")
     return spark.read.parquet(f"{path}-templates")
 
@@ -168,7 +183,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for each row of ``pages (page_id, url, html)``."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     sited = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
-    fixed = templates(sited.select("host", F.col("page_id").alias("page"), "html"))
+    fixed = templates(sited.select("host", "html"))
     # A host with very many pages gets its template by broadcast, so its pages stay where they are.
     total = fixed.agg(F.sum("all_pages")).first()[0] or 0
     large = fixed.filter(F.col("all_pages") >= hot_threshold(total, shuffle_partitions(pages.sparkSession)))
