@@ -5,8 +5,8 @@ number of times on the same pages.  Tokens with equal occurrence vectors form a
 class; classes that cover most pages of the host, and whose parents are in the
 template too, make up the template.  What remains of a page are the slots between
 template tokens.  A slot is main text unless an element around it marks it as a menu,
-header, footer, sidebar, notice, advert, form or comment; where a page has an article
-element, only slots inside it count, and all their text does.
+header, footer, sidebar, notice, advert, form or comment; where a page has slots in an
+article element, only those count.
 
 An occurrence vector is compared through a hash combined over the pages, so a host
 with very many pages is counted by partial aggregates and never gathered.  Pages of a
@@ -39,6 +39,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
 _SPACE = re.compile(r"\s+")
+_DIGITS = re.compile(r"\d+")
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements that flow within a line and so don't end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -95,8 +96,10 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
             _, path, inside, aside = stack[-1]
             marks = " ".join(x.strip("\"'") for x in _MARKS.findall(token[4])) if token[4] else ""
             article = name in ("article", "main")
-            aside = aside or name in ASIDE or (name == "header" and not inside) or \
-                bool(marks and not article and name not in ("html", "body") and ROLES.search(marks))
+            if article or name in ("html", "body"):
+                marks = ""  # they name the page, not its place in the template
+            aside = aside or name in ASIDE or (name == "header" and not inside) or bool(ROLES.search(marks))
+            marks = _DIGITS.sub("0", marks)
             if name not in INLINE:
                 path = f"{path}/{name}.{marks}" if marks else f"{path}/{name}"
             stack.append((name, path, inside or article, aside))
@@ -119,10 +122,10 @@ _PAGE = _key("")
 
 def main_text(page: str | None, fixed: set[int]) -> str:
     """The page's slots that are main text; ``fixed`` holds the keys of the template's texts."""
-    found = list(blocks(page))
-    if any(inside and not aside for _, _, inside, aside in found):
-        return " ".join(text for _, text, inside, aside in found if inside and not aside)
-    return " ".join(text for path, text, _, aside in found if not aside and _key(path, text) not in fixed)
+    found = [(text, inside) for path, text, inside, aside in blocks(page)
+             if not aside and not (fixed and _key(path, text) in fixed)]
+    article = any(inside for _, inside in found)
+    return " ".join(text for text, inside in found if inside or not article)
 
 
 def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +134,11 @@ def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         host, page, token, parent, times = [], [], [], [], []
         for h, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             seen, whole = Counter({(_PAGE, None): 1}), blake2b(digest_size=8)
-            for path, text, inside, aside in blocks(source):
+            for path, text, _, aside in blocks(source):
                 if not aside:
                     above, own = _key(path), _key(path, text)
                     seen[above, None] += 1
-                    if not inside:
-                        seen[own, above] += 1
+                    seen[own, above] += 1
                     whole.update(own.to_bytes(8, "big", signed=True))
             host += [h] * len(seen)
             page += [int.from_bytes(whole.digest(), "big", signed=True)] * len(seen)
