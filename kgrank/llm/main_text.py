@@ -6,7 +6,9 @@ class; classes that cover most pages of the host, and whose parents are in the
 template too, make up the template.  What remains of a page are the slots between
 template tokens.  A slot is main text unless an element around it marks it as a menu,
 header, footer, sidebar, notice, advert, form or comment; where a page has slots in an
-article element, only those count.
+article element, only those count.  A layout wrapper may be named for the sidebar next to
+the article, so an article is judged by the marks inside it, and of several articles
+those in the fewest marked elements count.
 
 An occurrence vector is compared through a hash combined over the pages, so a host
 with very many pages is counted by partial aggregates and never gathered.  Pages of a
@@ -52,6 +54,9 @@ ASIDE = set("nav footer aside form button menu dialog head".split())
 ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|"
                    r"footer|header|masthead|cookies?|consent|notice|alert|newsletter|subscribe|popup|modal|share|"
                    r"social|related|comments?|replies|disqus|respond|login|search)(?:$|[\s_-])", re.I)
+#: Comments, whose articles are no main text either; "with-comments" only says that a page has some.
+COMMENTS = re.compile(r"(?:^|\s)(?!(?:has|with|no|without)[_-])(?:\S*[_-])?(?:comments?|replies|disqus|respond)"
+                      r"(?:$|[\s_-])", re.I)
 #: Elements that the start of a like one closes.
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
               "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -59,19 +64,22 @@ _ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h
               "p pre section table ul".split())
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
-    """``(path, text, in_article, boilerplate)`` for each block of text, in page order."""
+def blocks(page: str | None) -> Iterator[tuple[str, str, int | None, bool]]:
+    """``(path, text, article, boilerplate)`` for each block of text, in page order.
+
+    ``article`` counts the marked elements around the block's article; None outside articles.
+    """
     page = page or ""
-    # Each open element: name, path, in an article, marked as boilerplate.
-    stack = [("", "", False, False)]
+    # Each open element: name, path, marks around its article, marks around itself, never main text.
+    stack: list[tuple[str, str, int | None, int, bool]] = [("", "", None, 0, False)]
     parts: list[str] = []
     where, at = stack[-1], 0
 
-    def closed() -> Iterator[tuple[str, str, bool, bool]]:
+    def closed() -> Iterator[tuple[str, str, int | None, bool]]:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            yield where[1], text, where[2], where[3]
+            yield where[1], text, where[2], where[4] or where[3] > (where[2] or 0)
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -93,16 +101,17 @@ def blocks(page: str | None) -> Iterator[tuple[str, str, bool, bool]]:
             while ends and (k := next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] not in INLINE), 0)) \
                     and stack[k][0] in ends:
                 del stack[k:]
-            _, path, inside, aside = stack[-1]
+            _, path, around, marked, never = stack[-1]
             marks = " ".join(x.strip("\"'") for x in _MARKS.findall(token[4])) if token[4] else ""
             article = name in ("article", "main")
             if article or name in ("html", "body"):
                 marks = ""  # they name the page, not its place in the template
-            aside = aside or name in ASIDE or (name == "header" and not inside) or bool(ROLES.search(marks))
+            never = never or name in ASIDE or (name == "header" and around is None) or bool(COMMENTS.search(marks))
+            marked += bool(ROLES.search(marks))
             marks = _DIGITS.sub("0", marks)
             if name not in INLINE:
                 path = f"{path}/{name}.{marks}" if marks else f"{path}/{name}"
-            stack.append((name, path, inside or article, aside))
+            stack.append((name, path, marked if article else around, marked, never))
     if at < len(page):
         if not parts:
             where = next(x for x in reversed(stack) if x[0] not in INLINE)
@@ -122,10 +131,10 @@ _PAGE = _key("")
 
 def main_text(page: str | None, fixed: set[int]) -> str:
     """The page's slots that are main text; ``fixed`` holds the keys of the template's texts."""
-    found = [(text, inside) for path, text, inside, aside in blocks(page)
+    found = [(text, article) for path, text, article, aside in blocks(page)
              if not aside and not (fixed and _key(path, text) in fixed)]
-    article = any(inside for _, inside in found)
-    return " ".join(text for text, inside in found if inside or not article)
+    least = min((article for _, article in found if article is not None), default=None)
+    return " ".join(text for text, article in found if article == least)
 
 
 def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
