@@ -30,9 +30,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(marks, "doc_id", "left_anti").select(*docs.columns)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those in rare languages repeated to reach their target weight."""
-    return mixing.repeated(docs, "lang")
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, those of small sources repeated to reach their target weight."""
+    return mixing.repeated(docs, "source")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("packing", pack_sequences),
 ]
 

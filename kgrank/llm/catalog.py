@@ -27,9 +27,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use each document so that rare languages weigh more in training."""
-    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
-    return mixing.mix(docs, "lang").drop("text")
+    """How often to use each document so that small sources weigh more in training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix(docs, "source").drop("text")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,23 @@
 """Mixing a corpus to target weights with soft domain membership.
 
-A classifier trained on labelled rows gives each document a posterior over the
-domains, so rows without a label take part too.  Nonnegative document rates are
+A row with a label belongs to its own domain.  For the others, a classifier trained on
+labelled rows gives a posterior over the domains.  Nonnegative document rates are
 then fitted by least squares, so that each domain's expected tokens (rate x tokens
 x posterior) meet its target.  The fit is a projected gradient descent whose state
 is one small vector a step: a document's rate follows from its posterior and the
-vectors so far, and each step is one distributed aggregate.
+vectors so far, and each step is one distributed aggregate over the different posteriors.
 
-Defined results: null and empty texts have no tokens and the posterior of an empty
-text.  A table without labelled rows, or with one domain only, keeps rate 1.
+Defined results: null and empty texts have no tokens and, without a label, the posterior
+of an empty text.  A table without labelled rows, or with one domain only, keeps rate 1.
 Repeated rows and null ids are rows like any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
@@ -33,6 +36,11 @@ def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumn("_words", F.split(F.lower(F.trim(F.coalesce(F.col(text_col), F.lit("")))), r"\s+"))
 
 
+def _tokens(text_col: str) -> Column:
+    text = F.trim(F.coalesce(F.col(text_col), F.lit("")))
+    return F.when(text == "", 0).otherwise(F.size(F.split(text, r"\s+"))).cast("long")
+
+
 def fit_domains(docs: DataFrame, domain_col: str, text_col: str = "text",
                 rows: int = SAMPLE_ROWS) -> PipelineModel | None:
     """A softmax classifier of domains, fitted on about ``rows`` rows of each; None for fewer than two."""
@@ -63,6 +71,36 @@ def _rate(steps: list[list[float]], least: float) -> Column:
         F.zip_with("posterior", move, lambda p, m: p * m), F.lit(0.0), lambda a, b: a + b)))
 
 
+def _members(docs: DataFrame, domain_col: str, text_col: str, counts: dict) -> DataFrame:
+    """``docs`` with ``n_tokens`` and ``posterior``, over the domains of ``counts`` in order."""
+    names = [k for k in counts if k is not None]
+    sized = docs.withColumn("n_tokens", _tokens(text_col))
+    own = F.transform(F.array(*map(F.lit, names)), lambda k: (k == F.col(domain_col)).cast("double"))
+    known = sized.filter(F.col(domain_col).isNotNull()).withColumn("posterior", own)
+    if None not in counts:
+        return known
+    unknown, model = sized.filter(F.col(domain_col).isNull()), fit_domains(docs, domain_col, text_col)
+    if model is None:
+        total = sum(counts[k] for k in names)
+        guess = F.array(*(F.lit(counts[k] / total) for k in names))
+    else:
+        unknown = PipelineModel(model.stages[1:]).transform(_with_words(unknown, text_col))
+        found = vector_to_array("_posterior")
+        at = {k: i for i, k in enumerate(model.stages[0].labels)}
+        guess = F.array(*(found[at[str(k)]] if str(k) in at else F.lit(0.0) for k in names))
+    return known.unionByName(unknown.withColumn("posterior", guess).select(known.columns))
+
+
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens x posterior x posterior of each pair of domains that share rows."""
+    for batch in batches:
+        if batch.num_rows:
+            p = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            cells = ((p * batch.column(1).to_numpy(zero_copy_only=False)[:, None]).T @ p).ravel()
+            used = np.flatnonzero(cells)
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(cells[used])], ["cell", "value"])
+
+
 def mix(docs: DataFrame, domain_col: str, targets: dict[str, float] | None = None, evenness: float = 0.3,
         least: float = 0.0, text_col: str = "text", most_steps: int = 25) -> DataFrame:
     """``docs`` with ``n_tokens`` (words), ``domains``, ``posterior`` and ``rate``.
@@ -72,26 +110,27 @@ def mix(docs: DataFrame, domain_col: str, targets: dict[str, float] | None = Non
     no domain shrinks.  ``least`` is the lowest rate a document may get.
     """
     spark = docs.sparkSession
-    model = fit_domains(docs, domain_col, text_col)
-    worded = _with_words(docs, text_col)
-    tokens = F.when(F.trim(F.coalesce(F.col(text_col), F.lit(""))) == "", 0).otherwise(F.size("_words")).cast("long")
-    if model is None:
-        return worded.withColumns({"n_tokens": tokens, "domains": F.array().cast("array<string>"),
-                                   "posterior": F.array().cast("array<double>"), "rate": F.lit(1.0)}).drop("_words")
-    names = list(model.stages[0].labels)
-    scorer = PipelineModel(model.stages[1:])
+    counts = {r[0]: r[1] for r in docs.groupBy(domain_col).count().orderBy(domain_col).collect()}
+    names = [k for k in counts if k is not None]
+    if len(names) < 2:
+        return docs.withColumns({"n_tokens": _tokens(text_col), "domains": F.array().cast("array<string>"),
+                                 "posterior": F.array().cast("array<double>"), "rate": F.lit(1.0)})
     path = scratch_path(spark, "mixing")
-    scorer.transform(worded.withColumn("n_tokens", tokens)) \
-        .withColumns({"domains": F.array(*map(F.lit, names)), "posterior": vector_to_array("_posterior")}) \
-        .drop("_words", "_counts", "features", "rawPrediction", "prediction", "_posterior").write.parquet(path)
+    _members(docs, domain_col, text_col, counts) \
+        .withColumn("domains", F.array(*(F.lit(str(k)) for k in names))) \
+        .select(*docs.columns, "n_tokens", "domains", "posterior").write.parquet(path)
     stored = spark.read.parquet(path)
-
-    span, p = range(len(names)), [F.col("posterior")[k] for k in range(len(names))]
-    first = stored.agg(*(F.sum(F.col("n_tokens") * p[i]) for i in span),
-                       *(F.sum(F.col("n_tokens") * p[i] * p[j]) for i in span for j in span)).first()
-    now = np.array([x or 0.0 for x in first[:len(names)]])
-    curve = np.array([x or 0.0 for x in first[len(names):]]).reshape(len(names), -1)
-    weight = np.array([targets.get(k, 0.0) for k in names]) if targets else now ** (1 - evenness)
+    # Rows of one posterior get one rate; all labelled rows of a domain are such rows.
+    stored.groupBy("posterior").agg(F.sum("n_tokens").cast("double").alias("n_tokens")).write.parquet(f"{path}-members")
+    members = spark.read.parquet(f"{path}-members")
+
+    p = [F.col("posterior")[k] for k in range(len(names))]
+    curve = np.zeros(len(names) ** 2)
+    for cell, value in members.mapInArrow(_products, "cell long, value double").groupBy("cell").sum("value").collect():
+        curve[cell] = value
+    curve = curve.reshape(len(names), -1)
+    now = curve.sum(1)  # a row's posterior sums to 1
+    weight = np.array([targets.get(str(k), 0.0) for k in names]) if targets else now ** (1 - evenness)
     weight = weight / max(weight.sum(), 1e-300)
     goal = weight * max((now[weight > 0] / weight[weight > 0]).max(initial=0.0), 0.0)
     scale = np.linalg.pinv(curve, rcond=1e-9)  # evens out the domains' sizes in a step
@@ -99,7 +138,7 @@ def mix(docs: DataFrame, domain_col: str, targets: dict[str, float] | None = Non
     while len(steps) < most_steps and np.abs(now - goal).sum() > 1e-4 * goal.sum():
         steps.append((scale @ (now - goal)).tolist())
         rated = F.col("n_tokens") * F.col("rate")
-        now = np.array(stored.withColumn("rate", _rate(steps, least)).agg(*(F.sum(rated * x) for x in p)).first())
+        now = np.array(members.withColumn("rate", _rate(steps, least)).agg(*(F.sum(rated * x) for x in p)).first())
     return stored.withColumn("rate", _rate(steps, least))
 
 

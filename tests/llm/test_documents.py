@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,6 +68,17 @@ def test_mixing_meets_its_targets(docs):
     assert mixing.mix(docs.limit(0), "lang").count() == 0
 
 
+def test_mixing_steers_sources_that_texts_do_not_tell(docs):
+    rows = [r for r in mixing.mix(docs, "source").collect() if r.source]
+    before, after = Counter(), Counter()
+    for r in rows:
+        before[r.source] += r.n_tokens
+        after[r.source] += r.n_tokens * r.rate
+    even = {k: n ** 0.7 for k, n in before.items()}
+    assert before["s0"] > 0.3 * before.total()
+    assert all(abs(n / after.total() - even[k] / sum(even.values())) < 0.001 for k, n in after.items())
+
+
 def test_packing_holds_every_token_and_no_conflict(docs):
     twins = docs.unionByName(docs.filter("doc_id < 30")).unionByName(docs.limit(1).withColumn("text", F.repeat(F.lit("a "), 500)))
     rows = packing.pack_texts(twins, capacity=200, places=2).collect()
