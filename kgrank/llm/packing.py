@@ -6,8 +6,10 @@ to the next larger until one is compatible.  Each bin carries two bitmaps: one f
 duplicate clusters, which may appear once, and one for sources, which may take a few
 places each.  Sources and clusters that cannot conflict need no bits.
 
-Each task packs its own rows, a bounded number at a time and the longest first, so
-nothing is shuffled and a large source or cluster burdens no single task.
+Tables often hold a source or a group of copies side by side, which cannot share bins.
+So the pieces, without their texts, are first dealt evenly over all tasks.  Each task packs
+a bounded number at a time, the longest first, and a large source or cluster burdens no
+single task.  The pieces of bins that stay under-filled are then packed again together.
 
 Defined results: texts longer than a bin are cut into whole bins and a rest.  Empty
 and null texts take a place of length 0.  Null sources and null clusters never
@@ -20,13 +22,18 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pieces packed together; more would fill bins slightly better and need more memory.
+from kgrank.session import scratch_path, shuffle_partitions
+
+#: Pieces packed together; more would need more memory.
 ROUND = 16_384
+#: Bins filled to less than this share are packed again.
+FULL = 0.95
 
 
 def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int, places: int) -> list[int]:
@@ -60,9 +67,10 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int, p
     return home
 
 
-def _pack_rows(capacity: int, places: int):
+def _pack_rows(capacity: int, places: int, tasks_before: int = 0):
+    """Adds ``bin_id`` and the tokens ``held`` by the bin; ids go on after those of ``tasks_before`` tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 36
+        first = (tasks_before + TaskContext.get().partitionId()) << 36
         waiting: list[pa.RecordBatch] = []
 
         def packed() -> pa.RecordBatch:
@@ -71,7 +79,8 @@ def _pack_rows(capacity: int, places: int):
             home = best_fit(*(table[c].to_pylist() for c in ("n_tokens", "source", "cluster")), capacity, places)
             bins = pa.array([first + k for k in home], pa.int64())
             first += max(home) + 1
-            return table.drop(["cluster"]).add_column(0, "bin_id", bins).to_batches()[0]
+            held = np.bincount(home, table["n_tokens"].to_numpy()).astype(np.int64)[home]
+            return table.append_column("bin_id", bins).append_column("held", pa.array(held)).to_batches()[0]
 
         for batch in batches:
             for part in (batch.slice(at, ROUND) for at in range(0, batch.num_rows, ROUND)):
@@ -98,8 +107,19 @@ def pack(docs: DataFrame, length: Column, source: Column, cluster: Column, capac
     pieces = sized.withColumn("start", starts).select(
         "doc_id", "source", "start", F.least(F.col("_length") - F.col("start"), F.lit(capacity)).alias("n_tokens"),
         "cluster")
-    return pieces.mapInArrow(_pack_rows(capacity, places),
-                             "bin_id long, doc_id long, source string, start long, n_tokens long")
+    spark = docs.sparkSession
+    path, tasks = scratch_path(spark, "packing"), shuffle_partitions(spark)
+    schema = ", ".join(f"{k} {kind}" for k, kind in [*pieces.dtypes, ("bin_id", "long"), ("held", "long")])
+    # Rows of one input split arrive together, so each task mixes its rows as well.
+    mixed = F.xxhash64("doc_id", "start", "cluster")
+    pieces.repartition(tasks).sortWithinPartitions(mixed) \
+        .mapInArrow(_pack_rows(capacity, places), schema).write.parquet(path)
+    packed = spark.read.parquet(path)
+    full = F.col("held") >= FULL * capacity
+    loose = packed.filter(~full).select(pieces.columns)
+    again = loose.repartition(-(-loose.count() // ROUND) or 1).sortWithinPartitions(mixed) \
+        .mapInArrow(_pack_rows(capacity, places, tasks), schema)
+    return packed.filter(full).unionByName(again).select("bin_id", "doc_id", "source", "start", "n_tokens")
 
 
 def pack_texts(docs: DataFrame, capacity: int = 8192, places: int = 8, text_col: str = "text") -> DataFrame:

@@ -94,6 +94,13 @@ def test_packing_holds_every_token_and_no_conflict(docs):
     assert sum(r.n_tokens for r in rows) == want and {r.doc_id for r in rows} == set(texts)
 
 
+def test_packing_fills_bins_from_a_table_sorted_by_source(spark):
+    rows = [(k, f"s{k // 500}", 100) for k in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, n long").coalesce(8)
+    got = packing.pack(table, F.col("n"), F.col("source"), F.lit(None).cast("long"), capacity=2000, places=4)
+    assert got.count() == 4000 and got.select("bin_id").distinct().count() <= 210  # 200 full bins would do
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([7, 6, 3, 4], list("abcd"), [1, 2, 3, 4], 10, 1) == [0, 1, 0, 1]
     assert packing.best_fit([7, 6, 3], list("abc"), [1, 2, 1], 10, 1) == [0, 1, 1]  # bin 0 holds its copy
