@@ -26,8 +26,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose 5-word shingles overlap by 80% or more."""
-    marks = near_copies.near_copies(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(marks, "doc_id", "left_anti").select(*docs.columns)
+    # Ids may be null or name several texts; id and text together name one row.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    marks = near_copies.near_copies(keyed, id_col="_key").filter("not kept").select(F.col("doc_id").alias("_key"))
+    return keyed.join(marks.distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

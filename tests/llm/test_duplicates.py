@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from kgrank.llm import exact_copies, near_copies, near_vectors, words
 
 WORDS = [f"w{k}" for k in range(4000)]
@@ -118,3 +119,11 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert sum(r.n_links for r in got.values()) >= 0.95 * count.sum()
     assert {k: r.component_id for k, r in got.items()} == components(range(len(count)), links)
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_near_copies_drop_rows_and_not_ids(spark):
+    text, clean, own = (" ".join(f"{word}{k}" for k in range(200)) for word in ("told", "clean", "own"))
+    rows = [(1, text), (2, text + " a"), (2, clean), (1, own), (None, text + " b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 3 and {clean, own} < set(kept)
