@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.llm import (
-    exact_copies, language, main_text, mixing, near_copies, near_vectors, packing, token_shards, toxicity,
+    exact_copies, language, main_text, mixing, near_copies, near_vectors, packing, pieces, token_shards,
+    toxicity, vector_codes, whitening,
 )
 
 
@@ -72,3 +73,25 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids in training order; the vocabulary lies in ``TOKENIZER_DIR``."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_shards.write_shards(_table(spark, folder, "documents"), ranks)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to; the model lies in ``TOKENIZER_DIR``."""
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    digests = coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"))
+    return pieces.decode(digests, model).select("doc_id", "n_tokens", "ids_sha256",
+                                                F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with what that loses."""
+    coded, books = vector_codes.compress(_table(spark, folder, "embeddings"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four components of largest variance, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
