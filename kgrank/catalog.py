@@ -14,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgrank.operators import components, dense, entities, extract, graph, rank, sketch, sparse
+from kgrank.operators import (
+    changes, components, dense, entities, extract, graph, history, paths, rank, records, sketch, sparse,
+)
 from kgrank.operators.dictionary import read_dense_ids, write_dense_ids
 from kgrank.operators.skew import lookup_join
+from kgrank.plans import release
 from kgrank.session import scratch_path
 from kgrank.sources import linked_tables, ntriples, storage
 
@@ -292,6 +295,51 @@ def rank_linked_tables(spark: SparkSession, folder: str) -> DataFrame:
     return linked_tables.record_scores(rank.rank_graph(encoded).term_scores())
 
 
+# ---------------------------------------------------------------- records and paths
+
+def record_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sets of predicates the graph's subjects have, and how many have each."""
+    return records.record_shapes(_triples(spark, folder))
+
+
+def implied_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that each thing is part of, however many steps away."""
+    return paths.implied_links(_triples(spark, folder), "<http://vocab.example.org/kg#partOf>")
+
+
+def answer_graph_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Who knows a member of their own organization, by the weight of what says so."""
+    knows, member = ("<http://vocab.example.org/kg#knows>", "<http://vocab.example.org/kg#memberOf>")
+    return paths.answers(_ranked(spark, folder), [
+        ("?person", knows, "?friend"), ("?person", member, "?organization"), ("?friend", member, "?organization")])
+
+
+def score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Term scores of the landed graph as it stood at the end of each month."""
+    return history.score_history(ntriples.parse_lines(_lines(spark, folder), skip_invalid=True, keep=["arrived_at"]))
+
+
+def rerank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores after the last landed file was added and the one before it withdrawn.
+
+    The scores of the graph of all files but the last are stored first, then brought up to date.
+    """
+    path = scratch_path(spark, "landed-triples")
+    ntriples.parse_lines(_lines(spark, folder), skip_invalid=True, keep=["file_name"]).write.parquet(path)
+    rows = spark.read.parquet(path)
+    last = [r.file_name for r in _lines(spark, folder).select("file_name").distinct().orderBy(F.desc("file_name")).limit(2).collect()]
+    is_last = F.col("file_name").isin(last[:1])
+    state = scratch_path(spark, "changing-scores")
+    changes.start_scores(rows.filter(~is_last), state)
+    return changes.change_scores(state, rows.filter(is_last), rows.filter(F.col("file_name").isin(last[1:])))
+
+
+def publish_clean_subgraph(spark: SparkSession, folder: str) -> DataFrame:
+    """Release the landed graph: newest lines, one name per entity, above-average triples."""
+    return release.publish_clean_subgraph(_lines(spark, folder), scratch_path(spark, "release"),
+                                          "<http://vocab.example.org/kg#sameAs>")
+
+
 # ---------------------------------------------------------------- N-Triples text
 
 def read_ntriples(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,3 +204,16 @@ WIDE_TRANSPOSED = """
 WITH cells AS (SELECT i, generate_subscripts(values, 1) - 1 AS c, unnest(values) AS value
                FROM dense_rows WHERE name = 'wide')
 SELECT c::BIGINT AS i, list(value ORDER BY i) AS values FROM cells GROUP BY c"""
+
+RECORD_SHAPE_COUNTS = """
+WITH subjects AS (SELECT list_sort(list(DISTINCT p)) AS predicates FROM triples GROUP BY s),
+shapes AS (SELECT predicates, count(*) AS n FROM subjects GROUP BY predicates)
+SELECT a.predicates, a.n AS n_subjects, sum(b.n)::BIGINT AS n_containing
+FROM shapes a JOIN shapes b ON list_has_all(b.predicates, a.predicates) GROUP BY a.predicates, a.n"""
+
+FRIENDS_IN_ONE_ORGANIZATION = _walk() + """,
+knows AS (SELECT * FROM st WHERE p = '<http://vocab.example.org/kg#knows>'),
+member AS (SELECT * FROM st WHERE p = '<http://vocab.example.org/kg#memberOf>')
+SELECT k.s AS person, k.o AS friend, a.o AS organization,
+       k.score + a.score + CASE WHEN k.s = k.o THEN 0 ELSE b.score END AS score
+FROM knows k JOIN member a ON a.s = k.s JOIN member b ON b.s = k.o AND b.o = a.o"""

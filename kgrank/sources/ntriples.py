@@ -51,11 +51,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line", skip_invalid: bool = F
             .otherwise(F.col("_status")),
         )
     valid = c.filter(F.col("_status") == VALID)
+    # A caller's filter on a term may be tested together with the status, so a missing part is null, no error.
     return valid.select(
         *keep,
-        canonical_term(F.col("_parts")[0]).alias("s"),
-        canonical_term(F.col("_parts")[1]).alias("p"),
-        canonical_term(F.col("_parts")[2]).alias("o"),
+        canonical_term(F.get("_parts", 0)).alias("s"),
+        canonical_term(F.get("_parts", 1)).alias("p"),
+        canonical_term(F.get("_parts", 2)).alias("o"),
     )
 
 

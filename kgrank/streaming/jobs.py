@@ -176,7 +176,7 @@ def read_latest_scores(spark: SparkSession, scores_out: str) -> DataFrame:
     return spark.read.schema(schema).parquet(done[max(done)]) if done else spark.createDataFrame([], schema)
 
 
-def _newest(lines: DataFrame) -> DataFrame:
+def newest_versions(lines: DataFrame) -> DataFrame:
     """The latest version of each line, or several if they arrived together; no time is the earliest."""
     age = F.rank().over(Window.partitionBy("file_name", "line_no").orderBy(F.desc_nulls_last("arrived_at")))
     return lines.distinct().withColumn("_age", age).filter("_age = 1").drop("_age")
@@ -189,7 +189,7 @@ def current_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bo
     arrived; :func:`read_current_graph` settles which of them are current.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(_newest(batch), out, batch_id)
+        write_batch_once(newest_versions(batch), out, batch_id)
 
     writer = lines.select(*ORIGIN, "line").writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -199,4 +199,4 @@ def current_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bo
 def read_current_graph(spark: SparkSession, out: str) -> DataFrame:
     """``(file_name, line_no, arrived_at, s, p, o)`` of the current lines that are valid triples."""
     stored = read_batches(spark, out, "file_name string, line_no long, arrived_at timestamp, line string")
-    return parse_lines(_newest(stored), "line", skip_invalid=True, keep=ORIGIN).distinct()
+    return parse_lines(newest_versions(stored), "line", skip_invalid=True, keep=ORIGIN).distinct()

@@ -31,6 +31,7 @@ PAIRS = {
     "constant_vector": "HALVES_OVER_LEFT_ROWS", "euclidean_distance": "U_V_DISTANCE",
     "entries_to_dense": "NARROW_AS_DENSE_ROWS", "dense_scale": "DENSE_TIMES_THREE",
     "dense_to_entries": "DENSE_CELLS", "dense_transpose": "WIDE_TRANSPOSED",
+    "record_shapes": "RECORD_SHAPE_COUNTS", "answer_graph_pattern": "FRIENDS_IN_ONE_ORGANIZATION",
 }
 
 
