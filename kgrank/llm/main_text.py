@@ -4,11 +4,14 @@ Pages of one host share a template: its elements and fixed texts occur the same
 number of times on the same pages.  Tokens with equal occurrence vectors form a
 class; classes that cover most pages of the host, and whose parents are in the
 template too, make up the template.  What remains of a page are the slots between
-template tokens.  A slot is main text unless an element around it marks it as a menu,
-header, footer, sidebar, notice, advert, form or comment; where a page has slots in an
-article element, only those count.  A layout wrapper may be named for the sidebar next to
-the article, so an article is judged by the marks inside it, and of several articles
-those in the fewest marked elements count.
+template tokens, and fixed headings right above such a slot.  A slot is main text unless
+an element around it marks it as a menu, header, footer, sidebar, notice, advert, form or
+comment; where a page has slots in an article element, only those count.
+
+A wrapper around the whole page may be a form, or named for the sidebar next to the text.
+So an article is judged by the marks inside it, texts count if they have as few marks as
+the page's least marked headings and paragraphs, and of several articles those in the
+fewest marked elements count.
 
 An occurrence vector is compared through a hash combined over the pages, so a host
 with very many pages is counted by partial aggregates and never gathered.  Pages of a
@@ -26,6 +29,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,9 +41,11 @@ from kgrank.session import scratch_path, shuffle_partitions
 #: A class counts when it has this many pages at least, and half of the host's.
 LEAST_PAGES = 3
 
+# What a page leaves open runs to its end, so no start is tried twice.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S | re.I)
 _SPACE = re.compile(r"\s+")
 _DIGITS = re.compile(r"\d+")
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -49,11 +55,17 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 #: Elements without a closing tag.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never main text.
-ASIDE = set("nav footer aside form button menu dialog head".split())
+ASIDE = set("nav footer aside button menu dialog head".split())
+#: Elements that hold prose, which tell how marked a page's main text is.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+#: Headings of a part of a text.
+PART_HEADINGS = set("h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark an element as no main text.
-ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|"
-                   r"footer|header|masthead|cookies?|consent|notice|alert|newsletter|subscribe|popup|modal|share|"
+ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|side-?bar|"
+                   r"footer|cookies?|consent|notice|alert|newsletter|subscribe|popup|modal|share|"
                    r"social|related|comments?|replies|disqus|respond|login|search)(?:$|[\s_-])", re.I)
+#: Words that mark the head of a site; in an article they name its own.
+HEADS = re.compile(r"(?:^|[\s_-])(?:banner|header|masthead)(?:$|[\s_-])", re.I)
 #: Comments, whose articles are no main text either; "with-comments" only says that a page has some.
 COMMENTS = re.compile(r"(?:^|\s)(?!(?:has|with|no|without)[_-])(?:\S*[_-])?(?:comments?|replies|disqus|respond)"
                       r"(?:$|[\s_-])", re.I)
@@ -64,77 +76,112 @@ _ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h
               "p pre section table ul".split())
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, str, int | None, bool]]:
-    """``(path, text, article, boilerplate)`` for each block of text, in page order.
+class Block(NamedTuple):
+    """A block of text: its element and that element's place, as a hash of the path to it."""
+
+    element: str
+    path: bytes
+    text: str
+    #: Marked elements around the block's article; None outside articles.
+    article: int | None
+    #: Marked elements around the block, within its article if it has one.
+    marks: int
+
+
+class _Open(NamedTuple):
+    name: str
+    path: bytes
+    article: int | None
+    marks: int
+    never: bool  # never main text
+    block: int  # where in the stack the nearest element that ends a line is
+
 
-    ``article`` counts the marked elements around the block's article; None outside articles.
-    """
+def _below(path: bytes, name: str) -> bytes:
+    return blake2b(path + name.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+
+
+def blocks(page: str | None) -> Iterator[Block]:
+    """Each block of text that may be main text, in page order.  Time and memory grow with the page's length."""
     page = page or ""
-    # Each open element: name, path, marks around its article, marks around itself, never main text.
-    stack: list[tuple[str, str, int | None, int, bool]] = [("", "", None, 0, False)]
+    stack = [_Open("", b"", None, 0, False, 0)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
-    where, at = stack[-1], 0
+    where, at = stack[0], 0
+
+    def close(depth: int) -> None:
+        opened.subtract(x.name for x in stack[depth:])
+        del stack[depth:]
 
-    def closed() -> Iterator[tuple[str, str, int | None, bool]]:
-        text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
+    def finished() -> Iterator[Block]:
+        text = "" if where.never else _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            yield where[1], text, where[2], where[4] or where[3] > (where[2] or 0)
+            yield Block(where.name, where.path, text, where.article, where.marks - (where.article or 0))
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             if not parts:
-                where = next(x for x in reversed(stack) if x[0] not in INLINE)
+                where = stack[stack[-1].block]
             parts.append(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
         if name not in INLINE:
-            yield from closed()
+            yield from finished()
         if token[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
-            if depth:
-                del stack[depth:]
+            if opened[name] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name))
         elif name not in EMPTY and not token[4].endswith("/"):
             ends = _CLOSED_BY.get(name, set()) | ({"p"} if name in _ENDS_P else set())
-            while ends and (k := next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] not in INLINE), 0)) \
-                    and stack[k][0] in ends:
-                del stack[k:]
-            _, path, around, marked, never = stack[-1]
+            while stack[stack[-1].block].name in ends:
+                close(stack[-1].block)
+            around = stack[-1]
             marks = " ".join(x.strip("\"'") for x in _MARKS.findall(token[4])) if token[4] else ""
             article = name in ("article", "main")
             if article or name in ("html", "body"):
                 marks = ""  # they name the page, not its place in the template
-            never = never or name in ASIDE or (name == "header" and around is None) or bool(COMMENTS.search(marks))
-            marked += bool(ROLES.search(marks))
-            marks = _DIGITS.sub("0", marks)
-            if name not in INLINE:
-                path = f"{path}/{name}.{marks}" if marks else f"{path}/{name}"
-            stack.append((name, path, marked if article else around, marked, never))
+            outside = around.article is None
+            never = around.never or name in ASIDE or (name == "header" and outside) or bool(COMMENTS.search(marks))
+            marked = around.marks + bool(name == "form" or ROLES.search(marks) or (outside and HEADS.search(marks)))
+            line = name not in INLINE
+            stack.append(_Open(name, _below(around.path, f"/{name}.{_DIGITS.sub('0', marks)}") if line else around.path,
+                               marked if article else around.article, marked, never, len(stack) if line else around.block))
+            opened[name] += 1
     if at < len(page):
         if not parts:
-            where = next(x for x in reversed(stack) if x[0] not in INLINE)
+            where = stack[stack[-1].block]
         parts.append(page[at:])
-    yield from closed()
+    yield from finished()
+
+
+def unmarked(page: str | None) -> list[Block]:
+    """The blocks with as few marks as the least marked prose, in articles and outside them."""
+    found = list(blocks(page))
+    least = {inside: min((b.marks for b in found if b.element in PROSE and (b.article is not None) == inside), default=0)
+             for inside in (True, False)}
+    return [b for b in found if b.marks <= least[b.article is not None]]
 
 
-def _key(path: str, text: str | None = None) -> int:
+def _key(path: bytes, text: str | None = None) -> int:
     """A token of the template: an element by its path, or a text in it."""
-    name = path if text is None else f"{path}\n{text}"
-    return int.from_bytes(blake2b(name.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+    return int.from_bytes(_below(path, "" if text is None else f"\n{text}"), "big", signed=True)
 
 
 #: The page as a whole, an element that every page has once.
-_PAGE = _key("")
+_PAGE = _key(b"")
 
 
 def main_text(page: str | None, fixed: set[int]) -> str:
     """The page's slots that are main text; ``fixed`` holds the keys of the template's texts."""
-    found = [(text, article) for path, text, article, aside in blocks(page)
-             if not aside and not (fixed and _key(path, text) in fixed)]
-    least = min((article for _, article in found if article is not None), default=None)
-    return " ".join(text for text, article in found if article == least)
+    found, above_slot = [], False
+    for block in reversed(unmarked(page)):
+        above_slot = _key(block.path, block.text) not in fixed or (above_slot and block.element in PART_HEADINGS)
+        if above_slot:
+            found.append(block)
+    least = min((b.article for b in found if b.article is not None), default=None)
+    return " ".join(b.text for b in reversed(found) if b.article == least)
 
 
 def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,12 +190,11 @@ def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         host, page, token, parent, times = [], [], [], [], []
         for h, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             seen, whole = Counter({(_PAGE, None): 1}), blake2b(digest_size=8)
-            for path, text, _, aside in blocks(source):
-                if not aside:
-                    above, own = _key(path), _key(path, text)
-                    seen[above, None] += 1
-                    seen[own, above] += 1
-                    whole.update(own.to_bytes(8, "big", signed=True))
+            for block in unmarked(source):
+                above, own = _key(block.path), _key(block.path, block.text)
+                seen[above, None] += 1
+                seen[own, above] += 1
+                whole.update(own.to_bytes(8, "big", signed=True))
             host += [h] * len(seen)
             page += [int.from_bytes(whole.digest(), "big", signed=True)] * len(seen)
             token += [name for name, _ in seen]
