@@ -4,7 +4,8 @@ Vectors are scaled to length 1, where a cosine is a Euclidean distance.  Each of
 several tables hashes a vector by quantised random projections; near vectors often
 fall into the same bucket.  Buckets are then compared in blocks of bounded size with
 exact cosines in double precision, and a pair counts in the first table that brings
-it together, so links are counted without listing them.
+it together, so links are counted without listing them.  Equal vectors are hashed and
+compared once, with the weight of their number.
 
 The number of projections grows with the logarithm of the table's rows, which keeps
 buckets of unrelated vectors small, and the number of tables follows from the recall
@@ -12,7 +13,7 @@ asked for at the lowest similarity.
 
 Defined results: vectors that are null, zero or hold null or non-finite components
 link with nothing.  Vectors of different lengths never link.  Rows that repeat an id
-share one component.  A null id gets a null component and is kept.
+share one component.  A null id links with nothing, gets a null component and is kept.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from kgrank.llm.words import mix
 from kgrank.operators.linkage import connect
-from kgrank.session import scratch_path
+from kgrank.operators.skew import hot_keys, hot_threshold, lookup_or_null
+from kgrank.session import scratch_path, shuffle_partitions
 
 #: Width of a projection's steps; vectors compared in one block of a bucket.
 WIDTH, BLOCK = 2.5, 1024
@@ -79,6 +81,7 @@ def _compare(cosine: float):
     def run(unit: pa.Table) -> pa.Table:
         vectors = np.frombuffer(b"".join(unit["vector"].to_pylist()), float).reshape(unit.num_rows, -1)
         vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = unit["rows"].to_numpy()  # how many have this vector
         ids, table = unit["vec_id"].to_numpy(), unit["table"][0].as_py()
         keys = np.array(unit["keys"].to_pylist(), np.int64).reshape(unit.num_rows, -1)[:, :table]
         own, left, right = (unit[c].to_numpy() for c in ("own", "left", "right"))
@@ -89,9 +92,9 @@ def _compare(cosine: float):
         for k in range(table):  # counted there already
             near &= keys[mine, k][:, None] != keys[other, k][None, :]
         counts, least = np.zeros(len(ids), np.int64), ids.copy()
-        counts[mine] += near.sum(1)
+        counts[mine] += near @ rows[other]
         if left[0] != right[0]:
-            counts[other] += near.sum(0)
+            counts[other] += rows[mine] @ near
         while len(mine):  # the smallest id that links of this unit lead to
             before, last = least.copy(), np.iinfo(np.int64).max
             least[mine] = np.minimum(least[mine], np.where(near, least[other][None, :], last).min(1, initial=last))
@@ -118,22 +121,37 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.97,
         .mapInArrow(_hashed(projections, tables), "vec_id long, vector binary, keys array<long>") \
         .write.parquet(f"{base}/hashed")
     hashed = spark.read.parquet(f"{base}/hashed")
-    buckets = hashed.select(F.posexplode("keys").alias("table", "key")).groupBy("table", "key") \
+    # Equal vectors share two independent hashes; the row of their smallest id stands for all of them.
+    same = F.when(F.col("vector").isNotNull() & F.col("vec_id").isNotNull(),
+                  F.struct(*(F.xxhash64(F.lit(k), "vector").alias(f"mark{k}") for k in (1, 2))))
+    rows = hashed.select("vec_id", same.alias("same"))
+    rows.filter("same is not null").groupBy("same").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("rows")) \
+        .write.parquet(f"{base}/different")
+    different = spark.read.parquet(f"{base}/different")
+    # An id may be repeated, with its vector or another one.
+    standing = hashed.withColumn("same", same).join(different.withColumnRenamed("first", "vec_id"), ["vec_id", "same"])
+    standing.dropDuplicates(["same"]).write.parquet(f"{base}/compared")
+    compared = spark.read.parquet(f"{base}/compared")
+    buckets = compared.select(F.posexplode("keys").alias("table", "key")).groupBy("table", "key") \
         .agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     # A bucket of many blocks is compared block against block, each pair of blocks in its own unit.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("vec_id", F.lit("block")), blocks).cast("int")
-    dealt = hashed.select("vec_id", "vector", "keys", F.posexplode("keys").alias("table", "key")) \
+    dealt = compared.select("vec_id", "vector", "rows", "keys", F.posexplode("keys").alias("table", "key")) \
         .join(buckets, ["table", "key"]) \
         .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("to"))
-    units = dealt.select("vec_id", "vector", "keys", "table", "key", "own",
+    units = dealt.select("vec_id", "vector", "rows", "keys", "table", "key", "own",
                          F.least("own", "to").alias("left"), F.greatest("own", "to").alias("right"))
     units.groupBy("table", "key", "left", "right").applyInArrow(_compare(cosine), "a long, n long, b long") \
         .write.parquet(f"{base}/links")
     links = spark.read.parquet(f"{base}/links")
-    counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
-    parts = connect(spark, links.select("a", "b")).select(F.col("node").alias("vec_id"), "component")
-    out = hashed.select("vec_id").join(counts, "vec_id", "left").join(parts, "vec_id", "left") \
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                F.coalesce("component", "vec_id").alias("component_id"))
-    return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n_links"))
+    parts = connect(spark, links.select("a", "b")).select(F.col("node").alias("first"), "component")
+    found = different.join(counts, "first", "left").join(parts, "first", "left").select(
+        "same", (F.coalesce("n_links", F.lit(0)) + F.col("rows") - 1).alias("n_links"),
+        F.coalesce("component", "first").alias("component_id"))
+    hot = hot_keys(rows, "same", hot_threshold(rows.count(), shuffle_partitions(spark)))
+    return lookup_or_null(rows, found, "same", hot).select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id")) \
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kgrank.llm import exact_copies, near_copies, near_vectors, words
@@ -127,3 +128,12 @@ def test_near_copies_drop_rows_and_not_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [r.text for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
     assert len(kept) == 3 and {clean, own} < set(kept)
+
+
+def test_very_many_equal_vectors(spark):
+    copies = F.array(*map(F.lit, (0.5, -1.0, 2.0)))
+    table = spark.range(100_000).select(F.col("id").alias("vec_id"), copies.alias("embedding")).unionByName(
+        spark.createDataFrame([(-7, [0.5, -1.0, 2.01]), (5, [0.5, -1.0, 2.0]), (-9, [1.0, 0.0, 0.0]), (None, [1.0, 0.0, 0.0])],
+                              "vec_id long, embedding array<double>"))
+    got = {tuple(r) for r in near_vectors.near_vectors(table).select("n_links", "component_id").distinct().collect()}
+    assert got == {(100_001, -7), (0, -9), (0, None)}
