@@ -30,6 +30,8 @@ PASSAGE_WORDS = 6
 SAMPLE_ROWS = 1500
 #: A missed toxic document counts as much as this many clean ones that are rejected.
 MISS_COST = 3
+#: Grams of the passages that one training step reads, about.
+PART_GRAMS = 1 << 22
 
 _STEP = np.uint32(0x01000193)
 _CODES = np.arange(256, dtype=np.uint32) * np.uint32(2654435761) + np.uint32(97)
@@ -79,6 +81,14 @@ class Toxicity:
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
+def _joined(bags: list[np.ndarray], label: list[int]) -> tuple[np.ndarray, ...]:
+    """Grams of all bags, where each bag starts, bag sizes, labels, and weights that make both labels equal."""
+    sizes = np.array([len(x) for x in bags])  # a word has one gram at least
+    y = np.array(label, float)
+    share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+    return np.concatenate(bags), np.cumsum(sizes) - sizes, sizes, y, share
+
+
 def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5, steps: int = 25, seed: int = 3) -> Toxicity:
     """Train embeddings and softmax together by adaptive gradient steps.
 
@@ -96,7 +106,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5, steps: int = 25, s
         for text, y in zip(texts, toxic, strict=True):
             for buckets, counts, starts in passages(text):
                 if model is None:
-                    picked = rng.permutation(len(starts))[:6]
+                    picked = range(len(starts))
                 else:
                     picked = np.argsort(-model.passage_odds(buckets, counts, starts))[:1 if y else 3]
                 ends = np.append(starts, buckets.shape[1])
@@ -106,10 +116,12 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5, steps: int = 25, s
                     label.append(y)
         if not bags:
             break
-        sizes = np.array([len(x) for x in bags])  # a word has one gram at least
-        grams, starts, y = np.concatenate(bags), np.cumsum(sizes) - sizes, np.array(label, float)
-        share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
-        for _ in range(steps):
+        # Very many passages take turns, so that a step needs little memory.
+        parts = 1 + sum(map(len, bags)) // PART_GRAMS
+        parts = [_joined(bags[k::parts], label[k::parts]) for k in range(parts)]
+        del bags
+        for step in range(steps):
+            grams, starts, sizes, y, share = parts[step % len(parts)]
             toward = softmax[:, 1] - softmax[:, 0]
             odds = np.add.reduceat((vectors @ toward)[grams], starts) / sizes + offset[1] - offset[0]
             error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - y) * share
