@@ -30,6 +30,8 @@ from kgrank.session import scratch_path
 FEATURES = 4096
 #: Labelled rows of each domain that the classifier is fitted on, about.
 SAMPLE_ROWS = 500
+#: Columns that :func:`mix` adds.
+RESULTS = ("n_tokens", "domains", "posterior", "rate", "unmet")
 
 
 def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
@@ -103,18 +105,22 @@ def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def mix(docs: DataFrame, domain_col: str, targets: dict[str, float] | None = None, evenness: float = 0.3,
         least: float = 0.0, text_col: str = "text", most_steps: int = 25) -> DataFrame:
-    """``docs`` with ``n_tokens`` (words), ``domains``, ``posterior`` and ``rate``.
+    """``docs`` with ``n_tokens`` (words), ``domains``, ``posterior``, ``rate`` and ``unmet``.
 
     ``targets`` weighs the domains; by default each gets its own share to the power
     of ``1 - evenness``, which lifts rare domains.  The total is the smallest at which
     no domain shrinks.  ``least`` is the lowest rate a document may get.
+    ``unmet`` is the share of all tokens by which the domains still miss their targets after
+    ``most_steps`` steps, the same for all rows: under 0.0001 unless targets can't be met.
+    Columns of ``docs`` with the name of a result are replaced.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop(*(set(RESULTS) - {domain_col, text_col}))
     counts = {r[0]: r[1] for r in docs.groupBy(domain_col).count().orderBy(domain_col).collect()}
     names = [k for k in counts if k is not None]
     if len(names) < 2:
         return docs.withColumns({"n_tokens": _tokens(text_col), "domains": F.array().cast("array<string>"),
-                                 "posterior": F.array().cast("array<double>"), "rate": F.lit(1.0)})
+                                 "posterior": F.array().cast("array<double>"), "rate": F.lit(1.0),
+                                 "unmet": F.lit(0.0)})
     path = scratch_path(spark, "mixing")
     _members(docs, domain_col, text_col, counts) \
         .withColumn("domains", F.array(*(F.lit(str(k)) for k in names))) \
@@ -139,7 +145,8 @@ def mix(docs: DataFrame, domain_col: str, targets: dict[str, float] | None = Non
         steps.append((scale @ (now - goal)).tolist())
         rated = F.col("n_tokens") * F.col("rate")
         now = np.array(members.withColumn("rate", _rate(steps, least)).agg(*(F.sum(rated * x) for x in p)).first())
-    return stored.withColumn("rate", _rate(steps, least))
+    unmet = float(np.abs(now - goal).sum() / max(goal.sum(), 1e-300))
+    return stored.withColumn("rate", _rate(steps, least)).withColumn("unmet", F.lit(unmet))
 
 
 def copies(rate: Column, key: Column) -> Column:
@@ -150,6 +157,8 @@ def copies(rate: Column, key: Column) -> Column:
 
 def repeated(docs: DataFrame, domain_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` mixed by repeating rows of scarce domains; every row stays at least once."""
-    mixed = mix(docs, domain_col, least=1.0, text_col=text_col)
-    times = F.explode(F.array_repeat(F.lit(0), copies(F.col("rate"), F.col(id_col))))
-    return mixed.select(*docs.columns, times.alias("_copy")).drop("_copy")
+    own = {c: f"_own_{c}" for c in docs.columns if c in RESULTS}  # kept apart from the results
+    domain, key, text = (own.get(c, c) for c in (domain_col, id_col, text_col))
+    mixed = mix(docs.withColumnsRenamed(own), domain, least=1.0, text_col=text)
+    times = F.explode(F.array_repeat(F.lit(0), copies(F.col("rate"), F.col(key))))
+    return mixed.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns), times.alias("_copy")).drop("_copy")

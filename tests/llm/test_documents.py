@@ -128,3 +128,25 @@ def test_shards_hold_all_tokens_and_reading_resumes(docs, tmp_folder):
     text = b"".join(spelt[int(t)] for k in order for t in rows[k])
     found = [x for x in text.decode().split("\0") if x]
     assert sorted(found) == sorted(r.text for r in docs.collect() if r.text)
+
+
+def test_shards_of_texts_without_breaks(spark, tmp_folder):
+    texts = [" " * 1_000_000, "a" * 1_000_000, "\n\t" * 60_000 + "end", "".join(random.Random(1).choices("abcdefgh", k=300_000)), None]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    token_shards.write_shards(docs, path, tmp_folder, length=512, per_shard=100)  # written on return
+    ranks = token_shards.load_ranks(path)
+    rows = np.array(list(token_shards.read_sequences(tmp_folder, length=512, per_shard=100)))
+    ids = rows[token_shards.place(np.arange(len(rows)), len(rows), 1)].ravel().tolist()
+    token = {k: t for t, k in ranks.items()} | {len(ranks): b"\0"}
+    found = b"".join(map(token.__getitem__, ids)).decode().rstrip("\0").split("\0")
+    assert sorted(found) == sorted(t for t in texts if t)
+    assert token_shards.write_shards(docs.limit(0), path, f"{tmp_folder}/none").count() == 0
+
+
+def test_mixing_leaves_columns_named_like_its_results(spark):
+    rows = [(k, "a b c", "x" if k % 5 else "y", k, 0.5) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_tokens long, rate double")
+    got = mixing.repeated(docs, "source")
+    assert got.columns == docs.columns and {tuple(r) for r in got.collect()} == set(rows)
+    assert 0 <= mixing.mix(docs, "source").first().unmet <= 1e-4
