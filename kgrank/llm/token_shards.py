@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import posixpath
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,9 @@ from kgrank.session import scratch_path
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Sequences stored and compressed together before they get their places.
 RUN = 1024
+#: Longer white space is tokenised in parts of this size: the tokeniser recurses over it.
+LONG_GAP = 10_000
+_LONG_GAPS = re.compile(rf"(?<!\s)\s{{{LONG_GAP + 1},}}+")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -42,6 +46,16 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def cut_gaps(text: str) -> Iterator[str]:
+    """The text in parts that hold no white space too long for the tokeniser."""
+    at = 0
+    for gap in _LONG_GAPS.finditer(text):
+        for cut in range(gap.start() + LONG_GAP, gap.end(), LONG_GAP):
+            yield text[at:cut]
+            at = cut
+    yield text[at:]
+
+
 def place(index: np.ndarray, total: int, key: int) -> np.ndarray:
     """Where each of ``total`` sequences stands in the order that ``key`` gives."""
     half = np.uint64(max(1, (max(total - 1, 1).bit_length() + 1) // 2))
@@ -80,8 +94,11 @@ def _sequences(ranks, length: int, kind: str):
 
         for batch in batches:
             for text in batch.column(0):
-                held.append(np.array([*coder.encode_ordinary(text.as_py() or ""), end], kind))
-                size += len(held[-1])
+                for part in cut_gaps(text.as_py() or ""):
+                    held.append(np.array(coder.encode_ordinary(part), kind))
+                    size += len(held[-1])
+                held.append(np.array([end], kind))
+                size += 1
                 while size >= RUN * length:
                     yield stored(RUN)
         if size:
@@ -159,9 +176,11 @@ def write_shards(docs: DataFrame, ranks_path: str, folder: str | None = None, le
         starts[task], total = total, total + n
     placed = stored.mapInArrow(_placed(starts, total, key, per_shard, stride),
                                "shard long, places binary, tokens binary")
-    return placed.groupBy("shard").applyInArrow(
+    report = f"{path}-report"  # stored, so that the shards are there on return and written once
+    placed.groupBy("shard").applyInArrow(
         _written(folder, total, per_shard, stride),
-        "shard long, file string, first_place long, n_sequences long, n_bytes long, sha256 string")
+        "shard long, file string, first_place long, n_sequences long, n_bytes long, sha256 string").write.parquet(report)
+    return spark.read.parquet(report)
 
 
 def read_sequences(folder: str, first: int = 0, length: int = 2048, per_shard: int = 4096,
