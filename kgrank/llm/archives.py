@@ -10,8 +10,14 @@ WARC files are written one a task, each record compressed on its own as the form
 recommends, under a temporary name until complete, so a repeated task leaves one
 whole file.  Reading streams one record at a time.
 
-Defined results: a null payload is empty.  Small payloads are always stored.  Among
-equal payloads the smallest key is stored; rows without a key are never revisits.
+Records that are no HTTP responses, such as ``dns:`` lookups, become resources of their own
+content type.  A record's key is the value of its HTTP header ``X-Record-Key``, or follows from
+its file's content and its place there; WARC records carry it, and the payload's length, along.
+
+Defined results: a header line that is cut or malformed is passed over with whatever follows it,
+up to the next well-formed one.  A file without a version block is read by the number of fields
+in its header lines.  A null file has no records.  A null payload is empty.  Small payloads are always stored.  Among
+equal payloads of HTTP responses the smallest key is stored.
 Records that repeat a key are written each.  No records give no files and no rows.
 """
 
@@ -20,10 +26,10 @@ from __future__ import annotations
 import gzip
 import hashlib
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -40,25 +46,23 @@ ARC_FIELDS = {
           "Filename", "Archive-length"],
 }
 KEY_HEADER = "X-Record-Key"
-RECORDS = "key long, url string, ip string, date string, head binary, payload binary, payload_bytes long, digest string"
+LENGTH_HEADER = "X-Payload-Length"
+RECORDS = "key long, url string, ip string, date string, type string, head binary, payload binary, " \
+    "payload_bytes long, digest string"
+#: A header line of either version: a URL, an address, a time, further fields and the length.
+_HEADER = re.compile(rb"^(\S+ \S+ \d{14} \S+ (?:(?:\S+ ){5})?\d+)\r?\n", re.M)
 
 
 def arc_records(content: bytes) -> Iterator[dict]:
-    """The records of one ARC file: its header fields by name, and ``block``."""
-    at, fields = 0, None
-    while at < len(content):
-        end = content.find(b"\n", at)
-        if end < 0:
-            break
-        line, at = content[at:end].decode("utf-8", "replace").rstrip("\r"), end + 1
-        if not line:
-            continue
-        length = int(line.rsplit(" ", 1)[1])
-        block, at = content[at:at + length], at + length
-        if line.startswith("filedesc://"):
-            fields = ARC_FIELDS[block.split(b" ", 1)[0].decode()]
-        else:
-            yield dict(zip(fields, line.split(" "), strict=True)) | {"block": block}
+    """The records of one ARC file: its header fields by name, ``at``, where it begins, and ``block``."""
+    at = 0
+    while header := _HEADER.search(content, at):
+        values = header[1].decode("utf-8", "replace").split(" ")
+        fields = next(names for names in ARC_FIELDS.values() if len(names) == len(values))
+        record = dict(zip(fields, values, strict=True)) | {"at": header.start()}
+        at = header.end() + int(record["Archive-length"])
+        if not record["URL"].startswith("filedesc:"):
+            yield record | {"block": content[header.end():at]}
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -76,22 +80,27 @@ def http_field(head: bytes, name: str) -> str | None:
 
 
 def _arc_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["key", "url", "ip", "date", "head", "payload", "payload_bytes", "digest"]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary(), pa.binary(), pa.int64(), pa.string()]
+    names = ["key", "url", "ip", "date", "type", "head", "payload", "payload_bytes", "digest"]
+    kinds = [pa.int64(), *[pa.string()] * 4, pa.binary(), pa.binary(), pa.int64(), pa.string()]
     for batch in batches:
         for content in batch.column(0):
-            rows = []
-            for record in arc_records(content.as_py()):
+            rows, file, content = [], None, content.as_py() or b""
+            for record in arc_records(content):
                 head, body = _split_http(record["block"])
                 key = http_field(head, KEY_HEADER)
-                taken = datetime.strptime(record["Archive-date"], "%Y%m%d%H%M%S").isoformat() + "Z"
-                rows.append((int(key) if key else None, record["URL"], record["IP-address"], taken, head, body,
+                if key is None:
+                    file = file or hashlib.sha256(content).digest()
+                    place = hashlib.sha256(file + record["at"].to_bytes(8, "big")).digest()
+                    key = -1 - (int.from_bytes(place[:8], "big") >> 1)  # below all keys that a header gives
+                t = record["Archive-date"]
+                taken = f"{t[:4]}-{t[4:6]}-{t[6:8]}T{t[8:10]}:{t[10:12]}:{t[12:]}Z"
+                rows.append((int(key), record["URL"], record["IP-address"], taken, record["Content-type"], head, body,
                              len(body), hashlib.sha256(body).hexdigest()))
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def record_id(key: int | None, url: str, date: str, digest: str) -> str:
+def record_id(key: int, url: str, date: str, digest: str) -> str:
     """The same identifier for the same record on every run."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{key} {url} {date} {digest}')}>"
 
@@ -100,11 +109,13 @@ def warc_record(row: dict) -> bytes:
     """One WARC/1.1 record; a revisit keeps the HTTP head and leaves out the payload."""
     first = row["first"]
     block = row["head"] + (b"" if first else row["payload"])
-    fields = [("WARC-Type", "revisit" if first else "response"),
+    kind, content = ("response", "application/http; msgtype=response") if row["head"] else ("resource", row["type"])
+    fields = [("WARC-Type", "revisit" if first else kind),
               ("WARC-Record-ID", record_id(row["key"], row["url"], row["date"], row["digest"])),
               ("WARC-Date", row["date"]), ("WARC-Target-URI", row["url"]), ("WARC-IP-Address", row["ip"]),
               ("WARC-Payload-Digest", f"sha256:{row['digest']}"),
-              ("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
+              (KEY_HEADER, str(row["key"])), (LENGTH_HEADER, str(row["payload_bytes"])),
+              ("Content-Type", content), ("Content-Length", str(len(block)))]
     if first:
         fields += [("WARC-Refers-To", record_id(first["key"], first["url"], first["date"], row["digest"])),
                    ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
@@ -169,14 +180,13 @@ def _read_files(folder: str):
                 rows = []
                 with store.open_input_stream(posixpath.join(root, file), compression=None) as stream:
                     for fields, block in read_warc(stream):
-                        head, body = _split_http(block)
-                        key, kind = http_field(head, KEY_HEADER), fields["WARC-Type"]
+                        kind = fields["WARC-Type"]
+                        body = block if kind == "resource" else _split_http(block)[1]
                         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-                        if kind == "response" and hashlib.sha256(body).hexdigest() != digest:
+                        if kind != "revisit" and hashlib.sha256(body).hexdigest() != digest:
                             raise ValueError(f"{fields['WARC-Record-ID']}: the payload does not match its digest")
-                        size = len(body) if kind == "response" else int(http_field(head, "Content-Length") or 0)
-                        rows.append((int(key) if key else None, fields["WARC-Record-ID"], kind,
-                                     fields["WARC-Target-URI"], fields["WARC-Date"], size, digest,
+                        rows.append((int(fields[KEY_HEADER]), fields["WARC-Record-ID"], kind, fields["WARC-Target-URI"],
+                                     fields["WARC-Date"], int(fields[LENGTH_HEADER]), digest,
                                      fields.get("WARC-Refers-To")))
                 columns = zip(*rows, strict=True)
                 kinds = [pa.int64(), *[pa.string()] * 4, pa.int64(), pa.string(), pa.string()]
@@ -193,9 +203,9 @@ def convert(arc_files: DataFrame, folder: str, least_bytes: int = 100) -> DataFr
     path = scratch_path(spark, "arc-index")
     # Only the index is stored; the payloads are parsed again when they are written.
     records = arc_files.select("content").mapInArrow(_arc_rows, RECORDS)
-    records.select("key", "url", "date", "payload_bytes", "digest").write.parquet(path)
+    records.select("key", "url", "date", "payload_bytes", "digest", (F.length("head") > 0).alias("is_http")).write.parquet(path)
     index = spark.read.parquet(path)
-    large = index.filter((F.col("payload_bytes") >= least_bytes) & F.col("key").isNotNull())
+    large = index.filter((F.col("payload_bytes") >= least_bytes) & F.col("is_http"))
     firsts = large.groupBy("digest").agg(F.min(F.struct("key", "url", "date")).alias("first"),
                                          F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first")
     again = large.select("key", "digest").join(firsts, "digest").filter("key > first.key") \
