@@ -78,7 +78,7 @@ def _sequences(ranks, length: int, kind: str):
 
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
         end, task = len(ranks.value), TaskContext.get().partitionId()
-        pack = zstandard.ZstdCompressor(3)
+        pack = zstandard.ZstdCompressor(6)
         held: list[np.ndarray] = []
         size, first = 0, 0
 
