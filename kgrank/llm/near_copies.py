@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.llm.words import mix, shingles
@@ -36,8 +36,8 @@ BANDS, ROWS = 24, 4
 REGISTERS = BANDS * ROWS
 #: Register scale: value k covers minimums around base^-k; 16 bits hold the range.
 BASE, RATE, TOP = 1.001, 20.0, 65535
-#: Numbers of one unit of the block comparison: shingles held on either side.
-BLOCK = 1_000_000
+#: Shingles held on either side of one block comparison; a short text counts as LEAST of them, which bounds the texts too.
+BLOCK, LEAST = 1_000_000, 200
 
 _FACTOR = np.random.default_rng(7).integers(1, 2**63, (REGISTERS, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -215,28 +215,36 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
 def _rest_of_buckets(shared: DataFrame, parts: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """``(a, b)``: links between bucket members that the central ones left apart.
 
-    In each bucket, members outside its main component are compared with all
-    members.  Both sides are dealt into blocks of about ``BLOCK`` shingles, and a
-    unit holds one block of either.  Buckets with equal members count once.
+    In each bucket, members outside its main component ask all members whose size allows
+    a link.  Askers and members are dealt into blocks of about ``BLOCK`` shingles, and a
+    unit holds one block of either, so members are copied once for each block of askers,
+    however large the bucket is.  Buckets with equal members count once.
     """
     members = shared.filter("size > 2").join(parts.withColumnRenamed("node", "id"), "id", "left") \
         .select("band", "id", "n", F.coalesce("component", "id").alias("component"))
+    load = F.greatest("n", F.lit(LEAST))
     by_part = members.groupBy("band", "component").agg(
-        F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+        F.count(F.lit(1)).alias("k"), F.sum(load).alias("load"), F.bit_xor(F.xxhash64("id")).alias("mark"))
     open_buckets = by_part.groupBy("band").agg(
-        F.max(F.struct("k", "component")).alias("main"), F.count(F.lit(1)).alias("parts"),
-        F.sum("n").alias("total"), F.sum("k").alias("k"), F.bit_xor("mark").alias("mark")) \
-        .filter("parts > 1").groupBy("mark", "k").agg(F.min_by(
-            F.struct("band", F.col("main.component").alias("main"), "total"), "band").alias("one")).select("one.*")
-    blocks = F.ceil(F.col("total") / BLOCK).cast("int")
-    dealt = members.join(open_buckets, "band").select(
-        "band", "id", "component", (F.col("component") != F.col("main")).alias("outside"), blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    # As a member, it meets the askers of every block; as an asker, the members of every block.
-    answers = dealt.select("band", "id", "component", F.lit(False).alias("asks"), own.alias("to"),
-                           F.explode(every).alias("of"))
+        F.max(F.struct("k", "component", "load")).alias("main"), F.count(F.lit(1)).alias("parts"),
+        F.sum("load").alias("load"), F.sum("k").alias("k"), F.bit_xor("mark").alias("mark")) \
+        .filter("parts > 1").groupBy("mark", "k").agg(F.min_by(F.struct(
+            "band", F.col("main.component").alias("main"), F.ceil(F.col("load") / BLOCK).cast("int").alias("blocks"),
+            F.ceil((F.col("load") - F.col("main.load")) / BLOCK).cast("int").alias("ask_blocks")), "band").alias("one")) \
+        .select("one.*")
+    dealt = members.join(open_buckets, "band").withColumn("outside", F.col("component") != F.col("main"))
+    reach = dealt.filter("outside").groupBy("band").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    answers = dealt.join(reach, "band").filter(f"100 * n >= {percent} * least and {percent} * n <= 100 * most") \
+        .select("band", "id", "component", F.lit(False).alias("asks"), own("blocks").alias("to"),
+                every("ask_blocks").alias("of"))
     askers = dealt.filter("outside").select("band", "id", "component", F.lit(True).alias("asks"),
-                                            F.explode(every).alias("to"), own.alias("of"))
+                                            every("blocks").alias("to"), own("ask_blocks").alias("of"))
     return answers.unionByName(askers).join(full, "id") \
         .groupBy("band", "of", "to").applyInArrow(_block_links(percent), "a long, b long")

@@ -2,8 +2,10 @@
 
 Vectors are scaled to length 1, where a cosine is a Euclidean distance.  Each of
 several tables hashes a vector by quantised random projections; near vectors often
-fall into the same bucket.  Buckets are then compared in blocks of bounded size with
-exact cosines in double precision, and a pair counts in the first table that brings
+fall into the same bucket.  Most vectors meet only strangers there, so a first pass
+compares 256 sign bits of each and sends on those that may have a partner.  Their
+vectors alone follow into the buckets, which are compared in blocks of bounded size with
+exact cosines in double precision.  A pair counts in the first table that brings
 it together, so links are counted without listing them.  Equal vectors are hashed and
 compared once, with the weight of their number.
 
@@ -19,7 +21,7 @@ share one component.  A null id links with nothing, gets a null component and is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, erf, exp, log, pi, sqrt
+from math import acos, ceil, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from kgrank.session import scratch_path, shuffle_partitions
 
 #: Width of a projection's steps; vectors compared in one block of a bucket.
 WIDTH, BLOCK = 2.5, 1024
+#: Sign bits of a vector; rows of the first pass in one call, about.
+BITS, CHUNK = 256, 16_384
 
 
 def meeting_chance(distance: float) -> float:
@@ -48,32 +52,60 @@ def plan_tables(rows: int, cosine: float, recall: float) -> tuple[int, int]:
     return projections, ceil(log(1 - recall) / log(1 - near ** projections))
 
 
+def most_different_bits(cosine: float) -> int:
+    """Sign bits in which two vectors of this cosine differ at most, but for one pair in a billion."""
+    share = acos(max(-1.0, min(1.0, cosine))) / pi
+    return ceil(BITS * share + 6 * sqrt(BITS * share * (1 - share)))
+
+
 def _hashed(projections: int, tables: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        planes: dict[int, tuple[np.ndarray, ...]] = {}
         for batch in batches:
-            units, keys = [], []
+            units, keys, signs = [], [], []
             for value in batch.column(1):
                 v = np.array(value.as_py() or [], dtype=float)  # null components become nan
                 size = np.linalg.norm(v) if len(v) and np.isfinite(v).all() else 0.0
                 if not size or not np.isfinite(size):
                     units.append(None)
                     keys.append([])
+                    signs.append(None)
                     continue
                 if len(v) not in planes:
                     rng = np.random.default_rng(len(v))
                     planes[len(v)] = (rng.normal(size=(tables * projections, len(v))),
-                                      rng.uniform(0, WIDTH, tables * projections))
-                slope, shift = planes[len(v)]
+                                      rng.uniform(0, WIDTH, tables * projections), rng.normal(size=(BITS, len(v))))
+                slope, shift, sides = planes[len(v)]
                 steps = np.floor((slope @ (v / size) + shift) / WIDTH).astype(np.int64).view(np.uint64)
                 key = np.arange(tables, dtype=np.uint64) + np.uint64(len(v) << 20)
                 for column in steps.reshape(tables, projections).T:
                     key = mix(key + np.uint64(0x9E3779B97F4A7C15)) ^ column
                 units.append(v.tobytes())
+                signs.append(np.packbits(sides @ v > 0).tobytes())
                 keys.append(mix(key).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(units, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["vec_id", "vector", "keys"])
+                [batch.column(0), pa.array(units, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(signs, pa.binary())], ["vec_id", "vector", "keys", "signs"])
+    return run
+
+
+def _with_likely_partner(limit: int):
+    """The rows of many units that differ from another row of their unit in ``limit`` sign bits or fewer."""
+    def run(rows: pa.Table) -> pa.Table:
+        unit = rows["unit"].to_numpy()
+        order = np.argsort(unit, kind="stable")
+        unit = unit[order]
+        signs = np.frombuffer(b"".join(rows["signs"].to_pylist()), np.uint64).reshape(len(unit), -1)[order]
+        likely, first, step = np.zeros(len(unit), bool), np.arange(len(unit)), 1
+        while True:  # each row with the next of its unit, the next but one, and so on
+            first = first[first + step < len(unit)]
+            first = first[unit[first] == unit[first + step]]
+            if not len(first):
+                break
+            near = first[np.bitwise_count(signs[first] ^ signs[first + step]).sum(1) <= limit]
+            likely[near] = likely[near + step] = True
+            step += 1
+        return rows.select(["table", "key", "vec_id"]).take(pa.array(order[likely]))
     return run
 
 
@@ -107,6 +139,28 @@ def _compare(cosine: float):
     return run
 
 
+def _buckets(members: DataFrame) -> DataFrame:
+    """``(table, key, size)`` of the buckets with two members or more."""
+    return members.groupBy("table", "key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+
+
+def _in_blocks(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``members`` of ``buckets`` dealt into units ``(left, right)``, one for each pair of blocks."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("vec_id", F.lit("block")), blocks).cast("int")
+    return members.join(buckets, ["table", "key"]) \
+        .select(*members.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("to")) \
+        .withColumns({"left": F.least("own", "to"), "right": F.greatest("own", "to")}).drop("to")
+
+
+def _partnered(members: DataFrame, buckets: DataFrame, cosine: float) -> DataFrame:
+    """``(table, key, vec_id)``: the bucket members that may link with another member, by their sign bits."""
+    units = _in_blocks(members, buckets).withColumn("unit", F.xxhash64("table", "key", "left", "right"))
+    calls = (buckets.agg(F.sum(F.col("size") * F.ceil(F.col("size") / BLOCK))).first()[0] or 0) // CHUNK + 1
+    return units.select("table", "key", "vec_id", "signs", "unit").groupBy(F.pmod("unit", F.lit(calls))) \
+        .applyInArrow(_with_likely_partner(most_different_bits(cosine)), "table int, key long, vec_id long").distinct()
+
+
 def near_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.97,
                  id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row per vector: ``(vec_id, n_links, component_id, kept)``.
@@ -118,7 +172,7 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.97,
     base = scratch_path(spark, "near-vectors")
     projections, tables = plan_tables(rows.count(), cosine, recall)
     rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>")) \
-        .mapInArrow(_hashed(projections, tables), "vec_id long, vector binary, keys array<long>") \
+        .mapInArrow(_hashed(projections, tables), "vec_id long, vector binary, keys array<long>, signs binary") \
         .write.parquet(f"{base}/hashed")
     hashed = spark.read.parquet(f"{base}/hashed")
     # Equal vectors share two independent hashes; the row of their smallest id stands for all of them.
@@ -132,16 +186,11 @@ def near_vectors(rows: DataFrame, cosine: float = 0.95, recall: float = 0.97,
     standing = hashed.withColumn("same", same).join(different.withColumnRenamed("first", "vec_id"), ["vec_id", "same"])
     standing.dropDuplicates(["same"]).write.parquet(f"{base}/compared")
     compared = spark.read.parquet(f"{base}/compared")
-    buckets = compared.select(F.posexplode("keys").alias("table", "key")).groupBy("table", "key") \
-        .agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    # A bucket of many blocks is compared block against block, each pair of blocks in its own unit.
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("vec_id", F.lit("block")), blocks).cast("int")
-    dealt = compared.select("vec_id", "vector", "rows", "keys", F.posexplode("keys").alias("table", "key")) \
-        .join(buckets, ["table", "key"]) \
-        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("to"))
-    units = dealt.select("vec_id", "vector", "rows", "keys", "table", "key", "own",
-                         F.least("own", "to").alias("left"), F.greatest("own", "to").alias("right"))
+    members = compared.select("vec_id", "signs", F.posexplode("keys").alias("table", "key"))
+    _buckets(members).write.parquet(f"{base}/buckets")
+    _partnered(members, spark.read.parquet(f"{base}/buckets"), cosine).write.parquet(f"{base}/partnered")
+    partnered = spark.read.parquet(f"{base}/partnered")
+    units = _in_blocks(partnered, _buckets(partnered)).join(compared.drop("signs", "same"), "vec_id")
     units.groupBy("table", "key", "left", "right").applyInArrow(_compare(cosine), "a long, n long, b long") \
         .write.parquet(f"{base}/links")
     links = spark.read.parquet(f"{base}/links")

@@ -62,6 +62,30 @@ def test_near_copies_match_brute_force(spark, texts, size, percent):
     assert all(r.kept == (k == want[k]) for k, r in got.items())
 
 
+def test_near_copies_in_small_blocks(spark, texts, monkeypatch):
+    """Buckets split into many blocks lose no link, and one outsider doesn't multiply the others."""
+    monkeypatch.setattr(near_copies, "BLOCK", 300)
+    monkeypatch.setattr(near_copies, "LEAST", 1)
+    test_near_copies_match_brute_force(spark, texts, 3, 85)
+
+
+def test_links_between_parts_of_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 50)
+    monkeypatch.setattr(near_copies, "LEAST", 1)
+    rng = random.Random(8)
+    sets = {k: set(range(20)) - {rng.randrange(20)} for k in range(30)} | {30: set(range(4)), 31: set(range(100, 120))}
+    sets |= {32: sets[31] - {100}}
+    part = {k: 0 if k < 20 else k for k in sets}  # the first twenty are linked already
+    shared = spark.createDataFrame([(k, len(s), 1, len(sets)) for k, s in sets.items()], "id long, n long, band long, size long")
+    parts = spark.createDataFrame([(k, 0) for k in range(20)], "node long, component long")
+    full = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "id long, members array<long>")
+    got = {(r.a, r.b) for r in near_copies._rest_of_buckets(shared, parts, full, 80).collect()}
+    near = {(a, b) for a in sets for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    links = [(part[a], part[b]) for a, b in near if part[a] != part[b]]
+    assert got <= near
+    assert components(set(part.values()), [(part[a], part[b]) for a, b in got]) == components(set(part.values()), links)
+
+
 def test_near_copies_of_an_empty_table_and_of_repeated_rows(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None), (3, "a b c d e f")]
