@@ -86,19 +86,24 @@ def read_graph_counts(spark: SparkSession, triples_out: str, terms_out: str) ->
     return spark.createDataFrame([(n_t, n_e)], "n_triples long, n_entities long")
 
 
-def _committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """The folder of each completely written batch."""
-    found = {}
-    for batch in list_dirs(spark, root):
-        for attempt in list_dirs(spark, f"{root}/{batch}"):
-            if batch.startswith("batch_id=") and path_exists(spark, f"{root}/{batch}/{attempt}/_SUCCESS"):
-                found[int(batch.split("=", 1)[1])] = f"{root}/{batch}/{attempt}"
-    return found
+def _complete(spark: SparkSession, folder: str) -> str | None:
+    """The completely written attempt in one batch's folder."""
+    attempts = (f"{folder}/{name}" for name in list_dirs(spark, folder))
+    return next((path for path in attempts if path_exists(spark, f"{path}/_SUCCESS")), None)
+
+
+def _batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id:08d}"
+
+
+def _batches(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all batches, oldest first."""
+    return [f"{root}/{name}" for name in sorted(list_dirs(spark, root)) if name.startswith("batch_id=")]
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All completely written batches; what a killed run left half-written is not read."""
-    paths = list(_committed(spark, root).values())
+    paths = [path for folder in _batches(spark, root) if (path := _complete(spark, folder))]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -106,11 +111,13 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write ``df`` as batch ``batch_id`` of ``root`` unless already committed.
 
     Each attempt has a folder of its own and counts once its write is complete,
-    so a retry never adds to what an earlier attempt left.  Returns True when it wrote.
+    so a retry never adds to what an earlier attempt left.  Only this batch's folder is
+    looked at, however many came before.  Returns True when it wrote.
     """
-    if batch_id in _committed(df.sparkSession, root):
+    folder = _batch_folder(root, batch_id)
+    if _complete(df.sparkSession, folder):
         return False
-    df.write.parquet(f"{root}/batch_id={batch_id:08d}/attempt={uuid.uuid4().hex[:12]}")
+    df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
     return True
 
 
@@ -153,7 +160,7 @@ def rerank_on_arrival(lines: DataFrame, graph_out: str, scores_out: str, checkpo
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch_once(batch.select("s", "p", "o"), graph_out, batch_id)
-        if batch_id in _committed(spark, scores_out):
+        if _complete(spark, _batch_folder(scores_out, batch_id)):
             return
         seen = read_batches(spark, graph_out, "s string, p string, o string")
         if rank_graph_fn:
@@ -171,9 +178,9 @@ def rerank_on_arrival(lines: DataFrame, graph_out: str, scores_out: str, checkpo
 
 def read_latest_scores(spark: SparkSession, scores_out: str) -> DataFrame:
     """``(term, score)`` of the newest committed batch."""
-    done = _committed(spark, scores_out)
-    schema = "term string, score double"
-    return spark.read.schema(schema).parquet(done[max(done)]) if done else spark.createDataFrame([], schema)
+    done = (_complete(spark, folder) for folder in reversed(_batches(spark, scores_out)))
+    newest, schema = next(filter(None, done), None), "term string, score double"
+    return spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
 
 
 def newest_versions(lines: DataFrame) -> DataFrame:
