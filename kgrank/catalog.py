@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgrank.operators import (
-    changes, components, dense, entities, extract, graph, history, paths, rank, records, sketch, sparse,
+    changes, communities, components, dense, entities, extract, graph, history, paths, rank, records, sketch, sparse,
 )
 from kgrank.operators.dictionary import read_dense_ids, write_dense_ids
 from kgrank.operators.skew import lookup_join
@@ -297,6 +297,11 @@ def rank_linked_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- records and paths
 
+def entity_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities grouped into communities, each named for its best-linked member."""
+    return communities.entity_communities(_triples(spark, folder))
+
+
 def record_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Which sets of predicates the graph's subjects have, and how many have each."""
     return records.record_shapes(_triples(spark, folder))
