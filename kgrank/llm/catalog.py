@@ -28,9 +28,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use each document so that small sources weigh more in training."""
+    """How often to use each document so that small sources weigh more in training, and poor texts half as much."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mixing.mix(docs, "source").drop("text")
+    model = mixing.learn(docs, _table(spark, folder, "labels"))
+    return mixing.mix(docs, "source", model, favour={"0": 0.5}).drop("text")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,25 @@
-"""Mixing a corpus to target weights with soft domain membership.
-
-A row with a label belongs to its own domain.  For the others, a classifier trained on
-labelled rows gives a posterior over the domains.  Nonnegative document rates are
-then fitted by least squares, so that each domain's expected tokens (rate x tokens
-x posterior) meet its target.  The fit is a projected gradient descent whose state
-is one small vector a step: a document's rate follows from its posterior and the
-vectors so far, and each step is one distributed aggregate over the different posteriors.
-
-Defined results: null and empty texts have no tokens and, without a label, the posterior
-of an empty text.  A table without labelled rows, or with one domain only, keeps rate 1.
-Repeated rows and null ids are rows like any other.
+"""Mixing sources to target weights, steered by what a labelled table tells about quality.
+
+A document belongs to its own source wholly, and to each class of a labelled table
+(such as good and poor quality) as far as a classifier fitted on that table says.
+Nonnegative document rates are then fitted by least squares, so that the tokens of
+each source and the expected tokens of each class (rate x tokens x posterior) meet
+their targets together.
+
+The fit is a projected gradient descent.  Documents of one source with one posterior
+get the same rate, so it runs over their token sums: one row for each source, which
+works out its own part of a step.  Only a few numbers for each class pass through the
+driver, whatever the number of documents or sources.
+
+Defined results: null and empty texts have no tokens and the posterior of an empty
+text.  Rows without a source keep their tokens as a group.  Without a classifier, or with labels of one
+class only, sources alone decide.  Repeated rows and null ids are rows like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +33,18 @@ from pyspark.sql import functions as F
 from kgrank.session import scratch_path
 
 FEATURES = 4096
-#: Labelled rows of each domain that the classifier is fitted on, about.
-SAMPLE_ROWS = 500
+#: Labelled rows of each class that the classifier is fitted on, about.
+SAMPLE_ROWS = 1000
+#: Posteriors are given in steps of one part in this many.
+GRADES = 64
 #: Columns that :func:`mix` adds.
-RESULTS = ("n_tokens", "domains", "posterior", "rate", "unmet")
+RESULTS = ("n_tokens", "classes", "posterior", "rate", "unmet")
 
 
 def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
-    return docs.withColumn("_words", F.split(F.lower(F.trim(F.coalesce(F.col(text_col), F.lit("")))), r"\s+"))
+    """Words in lower case, with the signs that follow a word as a word of their own."""
+    apart = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"(\p{L})(?=[^\p{L}\s])", "$1 ")
+    return docs.withColumn("_words", F.split(F.trim(apart), r"\s+"))
 
 
 def _tokens(text_col: str) -> Column:
@@ -43,110 +52,149 @@ def _tokens(text_col: str) -> Column:
     return F.when(text == "", 0).otherwise(F.size(F.split(text, r"\s+"))).cast("long")
 
 
-def fit_domains(docs: DataFrame, domain_col: str, text_col: str = "text",
-                rows: int = SAMPLE_ROWS) -> PipelineModel | None:
-    """A softmax classifier of domains, fitted on about ``rows`` rows of each; None for fewer than two."""
-    counts = {r[0]: r[1] for r in docs.filter(F.col(domain_col).isNotNull()).groupBy(domain_col).count().collect()}
+def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows: int = SAMPLE_ROWS,
+          id_col: str = "doc_id", text_col: str = "text") -> PipelineModel | None:
+    """A softmax classifier of the classes in ``labels``, fitted on about ``rows`` texts of each.
+
+    ``labels`` holds ids and few different labels.  None if fewer than two classes have texts.
+    """
+    marked = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("string").alias("_class")).dropna()
+    counts = {r[0]: r[1] for r in marked.groupBy("_class").count().collect()}
     if len(counts) < 2:
         return None
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows / n))))
-    chance = F.pmod(F.xxhash64(F.col(text_col)), F.lit(1 << 20)) / (1 << 20)
-    sample = docs.select(F.col(domain_col).alias("_domain"), F.col(text_col)) \
-        .filter(F.col("_domain").isNotNull() & (chance < share[F.col("_domain")]))
-    stages = [StringIndexer(inputCol="_domain", outputCol="label", stringOrderType="alphabetAsc"),
-              HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES),
-              Normalizer(inputCol="_counts", outputCol="features"),
-              LogisticRegression(maxIter=30, regParam=1e-4, probabilityCol="_posterior")]
-    spark = docs.sparkSession
-    path = scratch_path(spark, "labelled")
-    _with_words(sample, text_col).select("_domain", "_words").write.parquet(path)
-    stored = spark.read.parquet(path)
-    return Pipeline(stages=stages).fit(stored) if stored.select("_domain").distinct().count() > 1 else None
-
-
-def _rate(steps: list[list[float]], least: float) -> Column:
-    """Start from 1 and follow the steps, projected to ``least`` and above after each."""
-    if not steps:
-        return F.lit(1.0)
-    moves = F.array(*(F.array(*map(F.lit, step)) for step in steps))
-    return F.aggregate(moves, F.lit(1.0), lambda rate, move: F.greatest(F.lit(float(least)), rate - F.aggregate(
-        F.zip_with("posterior", move, lambda p, m: p * m), F.lit(0.0), lambda a, b: a + b)))
-
-
-def _members(docs: DataFrame, domain_col: str, text_col: str, counts: dict) -> DataFrame:
-    """``docs`` with ``n_tokens`` and ``posterior``, over the domains of ``counts`` in order."""
-    names = [k for k in counts if k is not None]
-    sized = docs.withColumn("n_tokens", _tokens(text_col))
-    own = F.transform(F.array(*map(F.lit, names)), lambda k: (k == F.col(domain_col)).cast("double"))
-    known = sized.filter(F.col(domain_col).isNotNull()).withColumn("posterior", own)
-    if None not in counts:
-        return known
-    unknown, model = sized.filter(F.col(domain_col).isNull()), fit_domains(docs, domain_col, text_col)
+    chosen = marked.filter(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share[F.col("_class")] * (1 << 20))
+    sample = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).dropna() \
+        .join(F.broadcast(chosen), "_id").select("_class", "_text").distinct()
+    path = scratch_path(docs.sparkSession, "labelled")
+    _with_words(sample, "_text").select("_class", "_words").write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    if stored.select("_class").distinct().count() < 2:
+        return None
+    return Pipeline(stages=[
+        StringIndexer(inputCol="_class", outputCol="_label", stringOrderType="alphabetAsc"),
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES),
+        Normalizer(inputCol="_counts", outputCol="_features"),
+        LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_chances", maxIter=50,
+                           regParam=1e-4, rawPredictionCol="_raw", predictionCol="_predicted")]).fit(stored)
+
+
+def classify(docs: DataFrame, model: PipelineModel | None, text_col: str = "text") -> DataFrame:
+    """``docs`` with the names of all ``classes`` and the ``posterior`` of each, which sum to 1."""
     if model is None:
-        total = sum(counts[k] for k in names)
-        guess = F.array(*(F.lit(counts[k] / total) for k in names))
-    else:
-        unknown = PipelineModel(model.stages[1:]).transform(_with_words(unknown, text_col))
-        found = vector_to_array("_posterior")
-        at = {k: i for i, k in enumerate(model.stages[0].labels)}
-        guess = F.array(*(found[at[str(k)]] if str(k) in at else F.lit(0.0) for k in names))
-    return known.unionByName(unknown.withColumn("posterior", guess).select(known.columns))
-
-
-def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens x posterior x posterior of each pair of domains that share rows."""
-    for batch in batches:
-        if batch.num_rows:
-            p = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            cells = ((p * batch.column(1).to_numpy(zero_copy_only=False)[:, None]).T @ p).ravel()
-            used = np.flatnonzero(cells)
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(cells[used])], ["cell", "value"])
-
-
-def mix(docs: DataFrame, domain_col: str, targets: dict[str, float] | None = None, evenness: float = 0.3,
-        least: float = 0.0, text_col: str = "text", most_steps: int = 25) -> DataFrame:
-    """``docs`` with ``n_tokens`` (words), ``domains``, ``posterior``, ``rate`` and ``unmet``.
-
-    ``targets`` weighs the domains; by default each gets its own share to the power
-    of ``1 - evenness``, which lifts rare domains.  The total is the smallest at which
-    no domain shrinks.  ``least`` is the lowest rate a document may get.
-    ``unmet`` is the share of all tokens by which the domains still miss their targets after
+        return docs.withColumns({"classes": F.array(F.lit("all")), "posterior": F.array(F.lit(1.0))})
+    names = model.stages[0].labels
+    found = PipelineModel(model.stages[1:]).transform(_with_words(docs, text_col)) \
+        .withColumn("_chances", vector_to_array("_chances"))
+    # Rounding the running sum keeps the parts nonnegative and their sum at 1.
+    upto = [F.lit(0.0), *(F.round(GRADES * reduce(Column.__add__, (F.col("_chances")[i] for i in range(k + 1))))
+                          for k in range(len(names) - 1)), F.lit(float(GRADES))]
+    posterior = F.array(*((b - a) / GRADES for a, b in zip(upto, upto[1:])))
+    return found.select(*docs.columns, F.array(*map(F.lit, names)).alias("classes"), posterior.alias("posterior"))
+
+
+def _rates(batch: pa.RecordBatch, moves: list[np.ndarray], least: float) -> tuple[np.ndarray, ...]:
+    """Follow the steps so far for some sources: first groups, tokens, posteriors, rates, what each source is over."""
+    cells = batch.column("cells")
+    first = cells.offsets.to_numpy()[:-1] - cells.offsets[0].as_py()
+    tokens, posterior = (cells.flatten().field(k) for k in (0, 1))
+    n = tokens.to_numpy(zero_copy_only=False)
+    q = posterior.flatten().to_numpy(zero_copy_only=False).reshape(len(n), -1)
+    goal = batch.column("goal").to_numpy(zero_copy_only=False)
+    held = np.diff(np.append(first, len(n)))
+    own = np.maximum(np.add.reduceat(n, first), 1e-300)
+    mean = np.add.reduceat(n[:, None] * q, first) / own[:, None]
+    rate = np.ones(len(n))
+    over = np.add.reduceat(n * rate, first) - goal
+    for move in moves:
+        step = np.repeat(over / own - mean @ move, held) + q @ move
+        rate = np.maximum(rate - step, least)
+        over = np.add.reduceat(n * rate, first) - goal
+    return first, n, q, rate, over, mean, own
+
+
+def _totals(moves: list[np.ndarray], least: float) -> Callable:
+    """Sums over sources: class tokens, what sources are over by class, the miss, and how classes vary within sources."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                _, n, q, rate, over, mean, own = _rates(batch, moves, least)
+                spread = (q * n[:, None]).T @ q - (mean * own[:, None]).T @ mean
+                found = np.concatenate(((n * rate) @ q, over @ mean, [np.abs(over).sum()], spread.ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(found)), pa.int32()), pa.array(found)], ["k", "x"])
+    return sums
+
+
+def _final(moves: list[np.ndarray], least: float) -> Callable:
+    """The rate of each group of a source."""
+    def rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                first, n, _, rate, *_ = _rates(batch, moves, least)
+                source = batch.column("_source").take(pa.array(np.repeat(np.arange(len(first)), np.diff(np.append(first, len(n))))))
+                yield pa.RecordBatch.from_arrays(
+                    [source, batch.column("cells").flatten().field(1), pa.array(rate)], ["_source", "_posterior", "rate"])
+    return rates
+
+
+def mix(docs: DataFrame, source_col: str, model: PipelineModel | None = None, targets: dict[str, float] | None = None,
+        favour: dict[str, float] | None = None, evenness: float = 0.3, least: float = 0.0, text_col: str = "text",
+        most_steps: int = 40) -> DataFrame:
+    """``docs`` with ``n_tokens`` (words), ``classes``, ``posterior``, ``rate`` and ``unmet``.
+
+    ``targets`` weighs the sources; by default each gets its own share to the power
+    of ``1 - evenness``, which lifts small sources.  The total is the smallest at which
+    no source shrinks.  ``model`` (see :func:`learn`) gives the classes, and ``favour`` how much a
+    token of each class should weigh against others, 1 if not named.  ``least`` is the
+    lowest rate a document may get; the total grows where a class needs it.
+    ``unmet`` is the share of all tokens by which sources and classes still miss their targets after
     ``most_steps`` steps, the same for all rows: under 0.0001 unless targets can't be met.
     Columns of ``docs`` with the name of a result are replaced.
     """
-    spark, docs = docs.sparkSession, docs.drop(*(set(RESULTS) - {domain_col, text_col}))
-    counts = {r[0]: r[1] for r in docs.groupBy(domain_col).count().orderBy(domain_col).collect()}
-    names = [k for k in counts if k is not None]
-    if len(names) < 2:
-        return docs.withColumns({"n_tokens": _tokens(text_col), "domains": F.array().cast("array<string>"),
-                                 "posterior": F.array().cast("array<double>"), "rate": F.lit(1.0),
-                                 "unmet": F.lit(0.0)})
+    spark, docs = docs.sparkSession, docs.drop(*(set(RESULTS) - {source_col, text_col}))
     path = scratch_path(spark, "mixing")
-    _members(docs, domain_col, text_col, counts) \
-        .withColumn("domains", F.array(*(F.lit(str(k)) for k in names))) \
-        .select(*docs.columns, "n_tokens", "domains", "posterior").write.parquet(path)
-    stored = spark.read.parquet(path)
-    # Rows of one posterior get one rate; all labelled rows of a domain are such rows.
-    stored.groupBy("posterior").agg(F.sum("n_tokens").cast("double").alias("n_tokens")).write.parquet(f"{path}-members")
-    members = spark.read.parquet(f"{path}-members")
-
-    p = [F.col("posterior")[k] for k in range(len(names))]
-    curve = np.zeros(len(names) ** 2)
-    for cell, value in members.mapInArrow(_products, "cell long, value double").groupBy("cell").sum("value").collect():
-        curve[cell] = value
-    curve = curve.reshape(len(names), -1)
-    now = curve.sum(1)  # a row's posterior sums to 1
-    weight = np.array([targets.get(str(k), 0.0) for k in names]) if targets else now ** (1 - evenness)
-    weight = weight / max(weight.sum(), 1e-300)
-    goal = weight * max((now[weight > 0] / weight[weight > 0]).max(initial=0.0), 0.0)
-    scale = np.linalg.pinv(curve, rcond=1e-9)  # evens out the domains' sizes in a step
-    steps: list[list[float]] = []
-    while len(steps) < most_steps and np.abs(now - goal).sum() > 1e-4 * goal.sum():
-        steps.append((scale @ (now - goal)).tolist())
-        rated = F.col("n_tokens") * F.col("rate")
-        now = np.array(members.withColumn("rate", _rate(steps, least)).agg(*(F.sum(rated * x) for x in p)).first())
-    unmet = float(np.abs(now - goal).sum() / max(goal.sum(), 1e-300))
-    return stored.withColumn("rate", _rate(steps, least)).withColumn("unmet", F.lit(unmet))
+    classify(docs.withColumn("n_tokens", _tokens(text_col)), model, text_col).write.parquet(f"{path}/documents")
+    stored = spark.read.parquet(f"{path}/documents")
+
+    source, tokens = F.col(source_col).cast("string").alias("_source"), F.sum("n_tokens").cast("double")
+    wanted = F.create_map(*(F.lit(x) for k, w in targets.items() for x in (str(k), float(w)))) if targets else None
+    weight = F.coalesce(wanted[F.col("_source")], F.lit(0.0)) if targets else F.pow("own", F.lit(1 - evenness))
+    stored.groupBy(source, "posterior").agg(tokens.alias("n")) \
+        .groupBy("_source").agg(F.sum("n").alias("own"), F.collect_list(F.struct("n", "posterior")).alias("cells")) \
+        .withColumn("weight", F.when(F.col("_source").isNotNull(), weight)).write.parquet(f"{path}/sources")
+    sources = spark.read.parquet(f"{path}/sources")
+    lift = sources.filter("weight > 0").agg(F.max(F.col("own") / F.col("weight"))).first()[0] or 0.0
+
+    def summed(goals: DataFrame, moves: list[np.ndarray]) -> np.ndarray:
+        rows = goals.mapInArrow(_totals(moves, least), "k int, x double").groupBy("k").sum("x").collect()
+        return np.array([x for _, x in sorted(map(tuple, rows))])
+
+    names = model.stages[0].labels if model else ["all"]
+    size = len(names)
+    goals = sources.withColumn("goal", F.coalesce(F.col("weight") * lift, F.col("own")))
+    found, moves, unmet = summed(goals, []), [], 0.0
+    if len(found):
+        total, now = goals.agg(F.sum("goal")).first()[0], found[:size]
+        share = now * np.array([(favour or {}).get(k, 1.0) for k in names])
+        goal = total * share / max(share.sum(), 1e-300)
+        grown = max(1.0, (least * now[goal > 0] / goal[goal > 0]).max(initial=0.0))
+        goals, goal, total = goals.withColumn("goal", F.col("goal") * grown), goal * grown, total * grown
+        # What a class weight moves once each source has made up for it; classes that can't be told apart stay.
+        values, axes = np.linalg.eigh(found[2 * size + 1:].reshape(size, size))
+        scale = (axes * np.where(values > 1e-4 * now.sum(), 1 / np.maximum(values, 1e-300), 0)) @ axes.T
+        while True:
+            found = summed(goals, moves)
+            now, over, missed = found[:size], found[size:2 * size], found[2 * size]
+            unmet = float((missed + np.abs(now - goal).sum()) / max(total, 1e-300))
+            if unmet <= 1e-4 or len(moves) == most_steps:
+                break
+            moves.append(scale @ (now - goal - over))
+    goals.mapInArrow(_final(moves, least), "_source string, _posterior array<double>, rate double") \
+        .write.parquet(f"{path}/rates")
+    rates = spark.read.parquet(f"{path}/rates")
+    keys = rates["_source"], rates["_posterior"]
+    same = stored[source_col].cast("string").eqNullSafe(keys[0]) & (stored["posterior"] == keys[1])
+    return stored.join(rates, same).drop(*keys).withColumn("unmet", F.lit(unmet))
 
 
 def copies(rate: Column, key: Column) -> Column:
@@ -155,10 +203,11 @@ def copies(rate: Column, key: Column) -> Column:
     return (F.floor(rate) + F.when(chance < rate - F.floor(rate), 1).otherwise(0)).cast("int")
 
 
-def repeated(docs: DataFrame, domain_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` mixed by repeating rows of scarce domains; every row stays at least once."""
+def repeated(docs: DataFrame, source_col: str, model: PipelineModel | None = None,
+             favour: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` mixed by repeating rows of scarce sources and favoured classes; every row stays at least once."""
     own = {c: f"_own_{c}" for c in docs.columns if c in RESULTS}  # kept apart from the results
-    domain, key, text = (own.get(c, c) for c in (domain_col, id_col, text_col))
-    mixed = mix(docs.withColumnsRenamed(own), domain, least=1.0, text_col=text)
+    source, key, text = (own.get(c, c) for c in (source_col, id_col, text_col))
+    mixed = mix(docs.withColumnsRenamed(own), source, model, favour=favour, least=1.0, text_col=text)
     times = F.explode(F.array_repeat(F.lit(0), copies(F.col("rate"), F.col(key))))
     return mixed.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns), times.alias("_copy")).drop("_copy")

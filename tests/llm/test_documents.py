@@ -56,16 +56,47 @@ def test_misspelt_insults_are_found(spark):
     assert [r.score for r in toxicity.score(table, model).collect()] == [model.score(bad[0]), model.score(None)]
 
 
-def test_mixing_meets_its_targets(docs):
-    mixed = mixing.mix(docs, "lang", {"xa": 1, "xb": 1, "xc": 2})
-    rows = mixed.collect()
-    names = rows[0].domains
-    total = {n: sum(r.rate * r.n_tokens * r.posterior[k] for r in rows) for k, n in enumerate(names)}
-    assert len(rows) == 604 and abs(total["xa"] / total["xb"] - 1) < 0.01 and abs(total["xc"] / total["xa"] - 2) < 0.02
-    again = mixing.repeated(docs, "lang")
+def by_source(rows, value):
+    total = Counter()
+    for r in rows:
+        total[r.source] += value(r)
+    return total
+
+
+def test_mixing_meets_targets_of_sources_and_classes_together(spark):
+    rng = random.Random(8)
+    poor = [rng.random() < (0.5 if k % 4 == 0 else 0.2) for k in range(800)]
+    rows = [(k, invented(rng, "xb" if poor[k] else "xa", rng.randrange(5, 80)), f"s{k % 4 and k % 3}") for k in range(800)]
+    rows += [(None, None, None), (None, "", "s0"), (5, rows[5][1], None), (5, rows[5][1], "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(k, int(not poor[k])) for k in range(0, 800, 3)], "doc_id long, quality int")
+    model = mixing.learn(docs, labels)
+    got = mixing.mix(docs, "source", model, {"s0": 1, "s1": 1, "s2": 2}, {"0": 0.4}).collect()
+    assert len(got) == len(rows) and got[0].classes == ["0", "1"] and got[0].unmet <= 1e-4
+    assert sum((r.posterior[0] > 0.5) == poor[r.doc_id] for r in got if r.doc_id is not None) > 0.97 * len(got)
+    n, q = np.array([r.n_tokens for r in got]), np.array([r.posterior for r in got])
+    rate = np.array([r.rate for r in got])
+    total = by_source(got, lambda r: r.n_tokens * r.rate)
+    assert abs(total["s1"] / total["s0"] - 1) < 0.001 and abs(total["s2"] / total["s0"] - 2) < 0.002
+    before, after = n @ q, (n * rate) @ q
+    assert abs(after[0] / after[1] / (0.4 * before[0] / before[1]) - 1) < 0.002
+    # The least change of rates that meets all targets, from a plain solver; no rate reaches zero here.
+    names = sorted(total, key=str)
+    member = np.hstack([np.array([[r.source == s for s in names] for r in got], float), q])
+    goal = np.concatenate(([total[s] for s in names], after))
+    root = np.sqrt(n)[:, None]
+    plain = 1 + member @ np.linalg.lstsq((root * member).T @ (root * member), goal - n @ member, rcond=1e-9)[0]
+    assert plain.min() > 0 and np.abs(plain - rate)[n > 0].max() < 0.01
+
+
+def test_mixing_repeats_but_never_drops(docs, spark):
+    labels = docs.select("doc_id", (F.col("lang") != "xb").cast("int").alias("quality"))
+    again = mixing.repeated(docs, "source", mixing.learn(docs, labels), {"0": 0.7})
     assert again.columns == docs.columns
     assert again.select("doc_id").distinct().count() == 604 and again.count() > 604
-    assert mixing.mix(docs.limit(0), "lang").count() == 0
+    bare = mixing.mix(docs, "source", mixing.learn(docs, labels.filter("quality = 1")))
+    assert bare.count() == 604 and bare.first().posterior == [1.0]
+    assert mixing.mix(docs.limit(0), "source").count() == 0
 
 
 def test_mixing_steers_sources_that_texts_do_not_tell(docs):
