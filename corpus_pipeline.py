@@ -33,8 +33,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources repeated to reach their target weight."""
-    return mixing.repeated(docs, "source")
+    """All documents; those of small sources, and of good quality, are repeated to reach their target weights."""
+    model = mixing.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return mixing.repeated(docs, "source", model, favour={"0": 0.7})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
