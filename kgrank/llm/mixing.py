@@ -37,6 +37,8 @@ FEATURES = 4096
 SAMPLE_ROWS = 1000
 #: Posteriors are given in steps of one part in this many.
 GRADES = 64
+#: How far above its lowest possible tokens a class's target lies at least.
+ROOM = 1.05
 #: Columns that :func:`mix` adds.
 RESULTS = ("n_tokens", "classes", "posterior", "rate", "unmet")
 
@@ -94,7 +96,11 @@ def classify(docs: DataFrame, model: PipelineModel | None, text_col: str = "text
 
 
 def _rates(batch: pa.RecordBatch, moves: list[np.ndarray], least: float) -> tuple[np.ndarray, ...]:
-    """Follow the steps so far for some sources: first groups, tokens, posteriors, rates, what each source is over."""
+    """Follow the steps so far for some sources.
+
+    Returns their first groups, each group's tokens, posterior and rate, what each source is over
+    its goal, its mean posterior, and how posteriors vary within sources.
+    """
     cells = batch.column("cells")
     first = cells.offsets.to_numpy()[:-1] - cells.offsets[0].as_py()
     tokens, posterior = (cells.flatten().field(k) for k in (0, 1))
@@ -102,15 +108,16 @@ def _rates(batch: pa.RecordBatch, moves: list[np.ndarray], least: float) -> tupl
     q = posterior.flatten().to_numpy(zero_copy_only=False).reshape(len(n), -1)
     goal = batch.column("goal").to_numpy(zero_copy_only=False)
     held = np.diff(np.append(first, len(n)))
-    own = np.maximum(np.add.reduceat(n, first), 1e-300)
-    mean = np.add.reduceat(n[:, None] * q, first) / own[:, None]
-    rate = np.ones(len(n))
-    over = np.add.reduceat(n * rate, first) - goal
-    for move in moves:
-        step = np.repeat(over / own - mean @ move, held) + q @ move
-        rate = np.maximum(rate - step, least)
+    rate, free = np.ones(len(n)), n
+    for move in [*moves, None]:
+        own = np.maximum(np.add.reduceat(free, first), 1e-9)
+        mean = np.add.reduceat(free[:, None] * q, first) / own[:, None]
         over = np.add.reduceat(n * rate, first) - goal
-    return first, n, q, rate, over, mean, own
+        if move is not None:
+            rate = np.maximum(rate - np.repeat(over / own - mean @ move, held) - q @ move, least)
+            free = n * (rate > least)  # a step is sized by what can still move both ways
+    spread = (q * free[:, None]).T @ q - (mean * own[:, None]).T @ mean
+    return first, n, q, rate, over, mean, spread
 
 
 def _totals(moves: list[np.ndarray], least: float) -> Callable:
@@ -118,8 +125,7 @@ def _totals(moves: list[np.ndarray], least: float) -> Callable:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                _, n, q, rate, over, mean, own = _rates(batch, moves, least)
-                spread = (q * n[:, None]).T @ q - (mean * own[:, None]).T @ mean
+                _, n, q, rate, over, mean, spread = _rates(batch, moves, least)
                 found = np.concatenate(((n * rate) @ q, over @ mean, [np.abs(over).sum()], spread.ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(found)), pa.int32()), pa.array(found)], ["k", "x"])
     return sums
@@ -177,17 +183,18 @@ def mix(docs: DataFrame, source_col: str, model: PipelineModel | None = None, ta
         total, now = goals.agg(F.sum("goal")).first()[0], found[:size]
         share = now * np.array([(favour or {}).get(k, 1.0) for k in names])
         goal = total * share / max(share.sum(), 1e-300)
-        grown = max(1.0, (least * now[goal > 0] / goal[goal > 0]).max(initial=0.0))
+        grown = (least * now[goal > 0] / goal[goal > 0]).max(initial=0.0)
+        grown = max(1.0, grown * (ROOM if favour else 1))
         goals, goal, total = goals.withColumn("goal", F.col("goal") * grown), goal * grown, total * grown
-        # What a class weight moves once each source has made up for it; classes that can't be told apart stay.
-        values, axes = np.linalg.eigh(found[2 * size + 1:].reshape(size, size))
-        scale = (axes * np.where(values > 1e-4 * now.sum(), 1 / np.maximum(values, 1e-300), 0)) @ axes.T
         while True:
             found = summed(goals, moves)
             now, over, missed = found[:size], found[size:2 * size], found[2 * size]
             unmet = float((missed + np.abs(now - goal).sum()) / max(total, 1e-300))
             if unmet <= 1e-4 or len(moves) == most_steps:
                 break
+            # What a class weight moves once each source has made up for it; classes that can't be told apart stay.
+            values, axes = np.linalg.eigh(found[2 * size + 1:].reshape(size, size))
+            scale = (axes * np.where(values > 1e-4 * total, 1 / np.maximum(values, 1e-300), 0)) @ axes.T
             moves.append(scale @ (now - goal - over))
     goals.mapInArrow(_final(moves, least), "_source string, _posterior array<double>, rate double") \
         .write.parquet(f"{path}/rates")

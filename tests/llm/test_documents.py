@@ -94,6 +94,8 @@ def test_mixing_repeats_but_never_drops(docs, spark):
     again = mixing.repeated(docs, "source", mixing.learn(docs, labels), {"0": 0.7})
     assert again.columns == docs.columns
     assert again.select("doc_id").distinct().count() == 604 and again.count() > 604
+    held = mixing.mix(docs, "source", mixing.learn(docs, labels), favour={"0": 0.7}, least=1.0)
+    assert held.agg(F.min("rate")).first()[0] >= 1 and held.first().unmet <= 1e-4
     bare = mixing.mix(docs, "source", mixing.learn(docs, labels.filter("quality = 1")))
     assert bare.count() == 604 and bare.first().posterior == [1.0]
     assert mixing.mix(docs.limit(0), "source").count() == 0
