@@ -19,20 +19,21 @@ class only, sources alone decide.  Repeated rows and null ids are rows like any
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgrank.session import scratch_path
 
-FEATURES = 4096
+#: Pairs of neighbouring bytes are counted in this many buckets.
+FEATURES_LOG2 = 12
+_PIECE = 1 << 20
 #: Labelled rows of each class that the classifier is fitted on, about.
 SAMPLE_ROWS = 1000
 #: Posteriors are given in steps of one part in this many.
@@ -43,10 +44,31 @@ ROOM = 1.05
 RESULTS = ("n_tokens", "classes", "posterior", "rate", "unmet")
 
 
-def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
-    """Words in lower case, with the signs that follow a word as a word of their own."""
-    apart = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"(\p{L})(?=[^\p{L}\s])", "$1 ")
-    return docs.withColumn("_words", F.split(F.trim(apart), r"\s+"))
+@dataclass
+class Classes:
+    """A softmax over the classes of a labelled table: a row of weights and an offset for each."""
+
+    names: list[str]
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    def posterior(self, text: str | None) -> np.ndarray:
+        """Chance of each class in steps of one part in ``GRADES``."""
+        odds = self.weights @ features(text) + self.offsets
+        chance = np.exp(odds - odds.max())
+        # Rounding the running sum keeps the parts nonnegative and their sum at 1.
+        return np.diff(np.round(GRADES * np.cumsum(chance) / chance.sum()), prepend=0) / GRADES
+
+
+def features(text: str | None) -> np.ndarray:
+    """Roots of the shares of all pairs of neighbouring bytes, which tell letters, case and signs; a unit vector."""
+    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    counts = np.zeros(1 << FEATURES_LOG2)
+    for at in range(0, len(raw) - 1, _PIECE):
+        part = raw[at:at + _PIECE + 1].astype(np.uint32)
+        pairs = ((part[:-1] << 8 | part[1:]) * np.uint32(2654435761)) >> np.uint32(32 - FEATURES_LOG2)
+        counts += np.bincount(pairs, minlength=len(counts))
+    return np.sqrt(counts / max(counts.sum(), 1))
 
 
 def _tokens(text_col: str) -> Column:
@@ -55,7 +77,7 @@ def _tokens(text_col: str) -> Column:
 
 
 def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows: int = SAMPLE_ROWS,
-          id_col: str = "doc_id", text_col: str = "text") -> PipelineModel | None:
+          id_col: str = "doc_id", text_col: str = "text") -> Classes | None:
     """A softmax classifier of the classes in ``labels``, fitted on about ``rows`` texts of each.
 
     ``labels`` holds ids and few different labels.  None if fewer than two classes have texts.
@@ -68,31 +90,34 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows:
     chosen = marked.filter(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share[F.col("_class")] * (1 << 20))
     sample = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).dropna() \
         .join(F.broadcast(chosen), "_id").select("_class", "_text").distinct()
+
+    @F.pandas_udf("array<double>")
+    def seen(texts: pd.Series) -> pd.Series:
+        return texts.map(features)
+
     path = scratch_path(docs.sparkSession, "labelled")
-    _with_words(sample, "_text").select("_class", "_words").write.parquet(path)
+    sample.select("_class", seen("_text").alias("_seen")).write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
-    if stored.select("_class").distinct().count() < 2:
+    names = sorted(r[0] for r in stored.select("_class").distinct().collect())
+    if len(names) < 2:
         return None
-    return Pipeline(stages=[
-        StringIndexer(inputCol="_class", outputCol="_label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES),
-        Normalizer(inputCol="_counts", outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_chances", maxIter=50,
-                           regParam=1e-4, rawPredictionCol="_raw", predictionCol="_predicted")]).fit(stored)
+    numbers = F.array_position(F.array(*map(F.lit, names)), F.col("_class")) - 1
+    fitted = LogisticRegression(family="multinomial", maxIter=50, regParam=1e-4) \
+        .fit(stored.select(numbers.cast("double").alias("label"), array_to_vector("_seen").alias("features")))
+    return Classes(names, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
 
 
-def classify(docs: DataFrame, model: PipelineModel | None, text_col: str = "text") -> DataFrame:
+def classify(docs: DataFrame, model: Classes | None, text_col: str = "text") -> DataFrame:
     """``docs`` with the names of all ``classes`` and the ``posterior`` of each, which sum to 1."""
     if model is None:
         return docs.withColumns({"classes": F.array(F.lit("all")), "posterior": F.array(F.lit(1.0))})
-    names = model.stages[0].labels
-    found = PipelineModel(model.stages[1:]).transform(_with_words(docs, text_col)) \
-        .withColumn("_chances", vector_to_array("_chances"))
-    # Rounding the running sum keeps the parts nonnegative and their sum at 1.
-    upto = [F.lit(0.0), *(F.round(GRADES * reduce(Column.__add__, (F.col("_chances")[i] for i in range(k + 1))))
-                          for k in range(len(names) - 1)), F.lit(float(GRADES))]
-    posterior = F.array(*((b - a) / GRADES for a, b in zip(upto, upto[1:])))
-    return found.select(*docs.columns, F.array(*map(F.lit, names)).alias("classes"), posterior.alias("posterior"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("array<double>")
+    def posterior(texts: pd.Series) -> pd.Series:
+        return texts.map(shared.value.posterior)
+
+    return docs.withColumns({"classes": F.array(*map(F.lit, model.names)), "posterior": posterior(F.col(text_col))})
 
 
 def _rates(batch: pa.RecordBatch, moves: list[np.ndarray], least: float) -> tuple[np.ndarray, ...]:
@@ -143,7 +168,7 @@ def _final(moves: list[np.ndarray], least: float) -> Callable:
     return rates
 
 
-def mix(docs: DataFrame, source_col: str, model: PipelineModel | None = None, targets: dict[str, float] | None = None,
+def mix(docs: DataFrame, source_col: str, model: Classes | None = None, targets: dict[str, float] | None = None,
         favour: dict[str, float] | None = None, evenness: float = 0.3, least: float = 0.0, text_col: str = "text",
         most_steps: int = 40) -> DataFrame:
     """``docs`` with ``n_tokens`` (words), ``classes``, ``posterior``, ``rate`` and ``unmet``.
@@ -175,7 +200,7 @@ def mix(docs: DataFrame, source_col: str, model: PipelineModel | None = None, ta
         rows = goals.mapInArrow(_totals(moves, least), "k int, x double").groupBy("k").sum("x").collect()
         return np.array([x for _, x in sorted(map(tuple, rows))])
 
-    names = model.stages[0].labels if model else ["all"]
+    names = model.names if model else ["all"]
     size = len(names)
     goals = sources.withColumn("goal", F.coalesce(F.col("weight") * lift, F.col("own")))
     found, moves, unmet = summed(goals, []), [], 0.0
@@ -210,7 +235,7 @@ def copies(rate: Column, key: Column) -> Column:
     return (F.floor(rate) + F.when(chance < rate - F.floor(rate), 1).otherwise(0)).cast("int")
 
 
-def repeated(docs: DataFrame, source_col: str, model: PipelineModel | None = None,
+def repeated(docs: DataFrame, source_col: str, model: Classes | None = None,
              favour: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` mixed by repeating rows of scarce sources and favoured classes; every row stays at least once."""
     own = {c: f"_own_{c}" for c in docs.columns if c in RESULTS}  # kept apart from the results
