@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from kgrank.operators.skew import hot_threshold
 from kgrank.session import shuffle_partitions
 
+#: Cells of the right matrix that a product sends to every executor at most.
+BROADCAST_CELLS = 2_000_000
+#: Products that a task sums at a time, few enough for its memory.
+PRODUCTS_PER_TASK = 1_000_000
+
 
 def coalesce_cells(cells: DataFrame) -> DataFrame:
     """Sum repeated coordinates into one stored cell each (a stored 0.0 stays)."""
@@ -83,34 +88,68 @@ def matrix_reciprocal(m: DataFrame) -> DataFrame:
 def matrix_multiply(left: DataFrame, right: DataFrame, salt_hot: bool = True) -> DataFrame:
     """Sparse product ``left . right``; sums that come to zero are kept.
 
-    The join is on ``left.j = right.i``.  A shared index with many cells on either
-    side would put all of its products in one task, so when ``salt_hot`` is set the
-    crowded side's cells are spread over several buckets and the other side's cells
-    are copied to each.  Products are summed with a partial (map-side) aggregate.
+    The join is on ``left.j = right.i``.  A shared index with many cells on both sides has
+    far more products than cells.  When ``salt_hot`` is set, the few indexes with the most
+    products are therefore multiplied where their sums are made: ``left``'s cells are dealt by
+    row and meet a broadcast copy of these rows of ``right``, so their products are never
+    shuffled.  Other crowded indexes are spread over several buckets, to which the other side's
+    cells are copied.  Those products, and all the rest, are shuffled once.
     """
     l = left.select(F.col("i"), F.col("j").alias("k"), F.col("value").alias("lv"))
     r = right.select(F.col("i").alias("k"), F.col("j"), F.col("value").alias("rv"))
-    keys = ["k"]
-    if salt_hot:
-        l_salts, r_salts = _hot_indexes(l, "l_salts"), _hot_indexes(r, "r_salts")
-        salts = F.broadcast(l_salts.join(r_salts, "k", "full"))
-        keys = ["k", "l_salt", "r_salt"]
-        l = l.join(salts, "k", "left").select("i", "k", "lv", _spread("i", "l_salts").alias("l_salt"),
-                                              _copied("r_salts").alias("r_salt"))
-        r = r.join(salts, "k", "left").select("j", "k", "rv", _spread("j", "r_salts").alias("r_salt"),
-                                              _copied("l_salts").alias("l_salt"))
-    return l.join(r, keys).groupBy("i", "j").agg(F.sum(F.col("lv") * F.col("rv")).alias("value"))
-
-
-def _hot_indexes(side: DataFrame, name: str) -> DataFrame:
-    """``(k, name)``: indexes that would overfill a partition, and over how many to spread them.
-
-    At most a few per shuffle partition reach the threshold.
+    if not salt_hot:
+        return _summed(l.join(r, "k").select("i", "j", (F.col("lv") * F.col("rv")).alias("value")))
+    near, salts, n_products = _crowded_indexes(l, r)
+    rest_l, rest_r = (side.join(near, "k", "left_anti") if near else side for side in (l, r))
+    if salts:
+        rest_l = rest_l.join(salts, "k", "left").select("i", "k", "lv", _spread("i", "l_salts").alias("l_salt"),
+                                                        _copied("r_salts").alias("r_salt"))
+        rest_r = rest_r.join(salts, "k", "left").select("j", "k", "rv", _spread("j", "r_salts").alias("r_salt"),
+                                                        _copied("l_salts").alias("l_salt"))
+    products = rest_l.join(rest_r, ["k", "l_salt", "r_salt"] if salts else ["k"]) \
+        .select("i", "j", (F.col("lv") * F.col("rv")).alias("value"))
+    if not near:
+        return _summed(products)
+    # Finished products have no k, so they pass the join as they are.
+    no_index = F.lit(None).cast("long")
+    dealt = products.select("i", "j", no_index.alias("k"), "value").unionByName(
+        l.join(near, "k", "left_semi").select("i", no_index.alias("j"), "k", F.col("lv").alias("value"))) \
+        .repartition(max(shuffle_partitions(left.sparkSession), -(-n_products // PRODUCTS_PER_TASK)), "i")
+    rows = F.broadcast(r.join(near, "k", "left_semi").withColumnRenamed("j", "rj"))
+    done = F.col("k").isNull()
+    return _summed(dealt.join(rows, "k", "left").select(
+        "i", F.when(done, F.col("j")).otherwise(F.col("rj")).alias("j"),
+        F.when(done, F.col("value")).otherwise(F.col("value") * F.col("rv")).alias("value")))
+
+
+def _summed(products: DataFrame) -> DataFrame:
+    return products.groupBy("i", "j").agg(F.sum("value").alias("value"))
+
+
+def _crowded_indexes(l: DataFrame, r: DataFrame) -> tuple[DataFrame | None, DataFrame | None, int]:
+    """Indexes to multiply by broadcast ``(k)``, those to spread ``(k, l_salts, r_salts)``, and the number of products.
+
+    An index is crowded if its cells on one side, or its products, would overfill a partition.
+    At most a few per shuffle partition are.
     """
-    width = shuffle_partitions(side.sparkSession)
-    threshold = hot_threshold(side.count(), width)
-    return side.groupBy("k").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= threshold) \
-        .select("k", F.least(F.lit(width), F.ceil(F.col("n") / threshold)).cast("int").alias(name))
+    spark = l.sparkSession
+    width = shuffle_partitions(spark)
+    counts = l.groupBy("k").agg(F.count(F.lit(1)).alias("ln")).join(
+        r.groupBy("k").agg(F.count(F.lit(1)).alias("rn")), "k")
+    n_products = F.col("ln") * F.col("rn")
+    totals = [int(n or 0) for n in counts.agg(F.sum("ln"), F.sum("rn"), F.sum(n_products)).first()]
+    l_most, r_most, most = (hot_threshold(n, width) for n in totals)
+    crowded = counts.filter((F.col("ln") >= l_most) | (F.col("rn") >= r_most) | (n_products >= most)).collect()
+    near, spread, room = [], [], BROADCAST_CELLS
+    for k, ln, rn in sorted(crowded, key=lambda c: (-c.ln * c.rn, c.k)):
+        if rn <= min(ln, room):
+            near.append((k,))
+            room -= rn
+        else:
+            spread.append((k, min(width, -(-ln // l_most)), min(width, -(-rn // r_most))))
+    return (F.broadcast(spark.createDataFrame(near, "k long")) if near else None,
+            F.broadcast(spark.createDataFrame(spread, "k long, l_salts int, r_salts int")) if spread else None,
+            totals[2])
 
 
 def _spread(by: str, salts: str) -> Column:

@@ -59,3 +59,33 @@ def test_single_negative_zero_keeps_its_sign(spark):
     one = spark.createDataFrame([(0, 0, 1.0)], "i long, j long, value double")
     r = sparse.matrix_multiply_reciprocal(one, sparse.matrix_from_cells(cells, "m")).first()
     assert r.value == float("-inf")
+
+
+def shuffled_rows(df):
+    """Rows that all shuffles of a collected result have written."""
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def crowded_matrices(spark, n=300):
+    """``n`` cells in column 7 of the left matrix and in row 7 of the right one, and a few others."""
+    left = spark.range(n).repartition(4).select("id", F.explode(F.array(F.lit(7).cast("long"), F.col("id") + 10)).alias("j"))
+    right = left.select(F.col("j").alias("i"), F.col("id").alias("j"), F.lit(4.0).alias("value"))
+    return left.select(F.col("id").alias("i"), "j", F.lit(2.0).alias("value")), right
+
+
+def test_products_of_a_crowded_index_are_not_shuffled(spark):
+    left, right = crowded_matrices(spark)
+    product = sparse.matrix_multiply(left, right)
+    got = {(r.i, r.j): r.value for r in product.collect()}
+    assert got == {(i, j): 16.0 if i == j else 8.0 for i in range(300) for j in range(300)}
+    assert shuffled_rows(product) < 5_000
