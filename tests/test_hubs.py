@@ -89,3 +89,11 @@ def test_products_of_a_crowded_index_are_not_shuffled(spark):
     got = {(r.i, r.j): r.value for r in product.collect()}
     assert got == {(i, j): 16.0 if i == j else 8.0 for i in range(300) for j in range(300)}
     assert shuffled_rows(product) < 5_000
+
+
+def test_reciprocal_products_of_a_crowded_index_are_not_shuffled(spark):
+    left, right = crowded_matrices(spark)
+    product = sparse.matrix_multiply_reciprocal(left, right)
+    got = {(r.i, r.j): r.value for r in product.collect()}
+    assert got == {(i, j): 1.0 if i == j else 0.5 for i in range(300) for j in range(300)}
+    assert shuffled_rows(product) < 5_000
