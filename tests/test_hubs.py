@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from kgrank.operators import extract, graph, rank, sparse
 from kgrank.session import scratch_path
+from small_graphs import shuffled_rows
 
 
 def star(spark, n=600):
@@ -61,21 +62,6 @@ def test_single_negative_zero_keeps_its_sign(spark):
     assert r.value == float("-inf")
 
 
-def shuffled_rows(df):
-    """Rows that all shuffles of a collected result have written."""
-    def below(node):
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            return below(node.executedPlan())
-        if kind.endswith("QueryStageExec"):
-            return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
-        children = node.children()
-        return own + sum(below(children.apply(n)) for n in range(children.size()))
-
-    return below(df._jdf.queryExecution().executedPlan())
-
-
 def crowded_matrices(spark, n=300):
     """``n`` cells in column 7 of the left matrix and in row 7 of the right one, and a few others."""
     left = spark.range(n).repartition(4).select("id", F.explode(F.array(F.lit(7).cast("long"), F.col("id") + 10)).alias("j"))
