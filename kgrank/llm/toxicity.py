@@ -32,6 +32,8 @@ SAMPLE_ROWS = 1500
 MISS_COST = 3
 #: Grams of the passages that one training step reads, about.
 PART_GRAMS = 1 << 22
+#: Grams that a training step looks up at a time, about, so that its own arrays stay small.
+SLICE_GRAMS = 1 << 18
 
 _STEP = np.uint32(0x01000193)
 _CODES = np.arange(256, dtype=np.uint32) * np.uint32(2654435761) + np.uint32(97)
@@ -81,12 +83,30 @@ class Toxicity:
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def _joined(bags: list[np.ndarray], label: list[int]) -> tuple[np.ndarray, ...]:
-    """Grams of all bags, where each bag starts, bag sizes, labels, and weights that make both labels equal."""
-    sizes = np.array([len(x) for x in bags])  # a word has one gram at least
-    y = np.array(label, float)
-    share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
-    return np.concatenate(bags), np.cumsum(sizes) - sizes, sizes, y, share
+def _dealt(bags: list[np.ndarray], sizes: list[np.ndarray], label: list[int]) -> list[tuple]:
+    """Passages dealt over as many parts as keep each small; ``bags`` has the grams of each text and is emptied.
+
+    A part has its grams, passage sizes, labels, weights that make both labels equal, and
+    slices of whole passages with their grams.
+    """
+    n = 1 + sum(map(len, bags)) // PART_GRAMS
+    y, at, grams = np.repeat(np.array(label, float), [len(x) for x in sizes]), 0, [[] for _ in range(n)]
+    bags.reverse()
+    for size in sizes:
+        bag, part = bags.pop(), np.repeat((at + np.arange(len(size))) % n, size)
+        for k in range(n):
+            grams[k].append(bag[part == k])
+        at += len(size)
+    size, parts = np.concatenate(sizes), []
+    for k in range(n):
+        own, toxic, joined = size[k::n], y[k::n], np.concatenate(grams[k])
+        grams[k] = []
+        share = np.where(toxic == 1, 0.5 / max(toxic.sum(), 1), 0.5 / max((1 - toxic).sum(), 1))
+        edges = np.append(0, np.cumsum(own))
+        cuts = np.append(np.unique(np.searchsorted(edges[:-1], np.arange(0, len(joined), SLICE_GRAMS))), len(own))
+        slices = [(slice(a, b), slice(edges[a], edges[b])) for a, b in zip(cuts[:-1], cuts[1:]) if a < b]
+        parts.append((joined, own, toxic, share, slices))
+    return parts
 
 
 def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5, steps: int = 25, seed: int = 3) -> Toxicity:
@@ -102,7 +122,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5, steps: int = 25, s
     seen_v, seen_s, seen_o = np.full(len(vectors), 1e-8), np.full(softmax.shape, 1e-8), np.full(2, 1e-8)
     model = None
     for turn in range(rounds):
-        bags, label = [], []
+        bags, sizes, label = [], [], []
         for text, y in zip(texts, toxic, strict=True):
             for buckets, counts, starts in passages(text):
                 if model is None:
@@ -110,22 +130,25 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 5, steps: int = 25, s
                 else:
                     picked = np.argsort(-model.passage_odds(buckets, counts, starts))[:1 if y else 3]
                 ends = np.append(starts, buckets.shape[1])
-                for k in picked:
-                    span = slice(ends[k], ends[k + 1])
-                    bags.append(buckets[:, span][counts[:, span]])
-                    label.append(y)
+                spans = [slice(ends[k], ends[k + 1]) for k in picked]
+                own = [buckets[:, span][counts[:, span]] for span in spans]
+                bags.append(np.concatenate(own))
+                sizes.append(np.array([len(x) for x in own]))  # a word has one gram at least
+                label.append(y)
         if not bags:
             break
         # Very many passages take turns, so that a step needs little memory.
-        parts = 1 + sum(map(len, bags)) // PART_GRAMS
-        parts = [_joined(bags[k::parts], label[k::parts]) for k in range(parts)]
-        del bags
+        parts = _dealt(bags, sizes, label)
         for step in range(steps):
-            grams, starts, sizes, y, share = parts[step % len(parts)]
+            grams, sizes, y, share, slices = parts[step % len(parts)]
             toward = softmax[:, 1] - softmax[:, 0]
-            odds = np.add.reduceat((vectors @ toward)[grams], starts) / sizes + offset[1] - offset[0]
+            weights = vectors @ toward
+            odds = np.concatenate([np.add.reduceat(weights[grams[span]], np.cumsum(sizes[some]) - sizes[some])
+                                   for some, span in slices]) / sizes + offset[1] - offset[0]
             error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - y) * share
-            pull = np.bincount(grams, np.repeat(error / sizes, sizes), len(vectors))
+            pull = np.zeros(len(vectors))
+            for some, span in slices:
+                np.add.at(pull, grams[span], np.repeat((error / sizes)[some], sizes[some]))
             used = np.flatnonzero(pull)
             step_s = vectors[used].T @ pull[used]
             seen_v[used] += pull[used] ** 2

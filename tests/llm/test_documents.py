@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -56,6 +57,18 @@ def test_misspelt_insults_are_found(spark):
     assert [r.score for r in toxicity.score(table, model).collect()] == [model.score(bad[0]), model.score(None)]
 
 
+def test_fitting_toxicity_needs_little_memory_for_each_gram():
+    # Texts and labels are made up for this test.
+    words = ["tree", "river", "stone", "cloud", "meadow", "harbour", "window", "garden"]
+    texts = [" ".join(words[(k * j) % 8] + str(j % 97) for j in range(500)) for k in range(250)]
+    grams = sum(int(counts.sum()) for text in texts for _, counts, _ in toxicity.passages(text))
+    tracemalloc.start()
+    toxicity.fit(texts, np.arange(250) % 2, rounds=1, steps=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20 * grams
+
+
 def by_source(rows, value):
     total = Counter()
     for r in rows:
